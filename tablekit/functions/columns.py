@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 ColumnOrName = Union[Column, str]
 
@@ -133,7 +134,7 @@ def _name_key_text(name: str) -> str:
     return "".join(ch for ch in upper if unicodedata.category(ch)[0] == "L" or unicodedata.category(ch) == "Nd")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _name_key_udf(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None or (isinstance(s, float) and pd.isna(s)) else _name_key_text(s))
 

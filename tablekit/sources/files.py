@@ -19,6 +19,10 @@ def all_text_schema(headers: Sequence[str]) -> StructType:
     return StructType([StructField(h, StringType(), True) for h in headers])
 
 
+# Stand-in for a quoted empty field while parsing; no real text contains it.
+_EMPTY_TEXT = "\u0000\u0001empty\u0001\u0000"
+
+
 def read_delimited(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -32,9 +36,11 @@ def read_delimited(
     Columns take their names from the header.  Without ``infer`` every column is text,
     so spellings such as ``007``, ``-58.50`` or ``00:02`` survive; ``infer=True`` lets
     the reader derive column types from the data (one extra pass over the files).
-    Quotes are escaped by doubling them, as spreadsheet exports do.
+    Quotes are escaped by doubling them, as spreadsheet exports do.  An empty field
+    reads as NULL and a quoted empty field (``""``) as the empty string.
     """
     reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
+    reader = reader.option("emptyValue", _EMPTY_TEXT)
     reader = reader.option("multiLine", options.pop("multiLine", False))
     for key, value in options.items():
         reader = reader.option(key, value)
@@ -42,7 +48,15 @@ def read_delimited(
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", infer)
-    return reader.csv(path if isinstance(path, str) else list(path))
+    df = reader.csv(path if isinstance(path, str) else list(path))
+    return df.select(
+        *[
+            F.when(F.col(f"`{f.name}`") == _EMPTY_TEXT, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

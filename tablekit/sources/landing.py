@@ -1,22 +1,25 @@
 """Raw zone: land delivered source files unchanged, then read them back by header.
 
 Landing writes every field value as delivered (no trimming, re-casing or type
-change).  Flight extracts land one folder per extract file, holding the file's most
-recent delivery; landing the same file again replaces only that folder.  Each
-extract is read back on its own, so its columns bind by header name even when
-files list their columns in different orders.
+change).  Flight extracts land one folder per extract file and delivery
+(``source_file=.../landed_at=...``); landing the same delivery again replaces only
+that folder, and a new delivery of a file lands beside the earlier ones.  Snapshot
+sources (airport list, listings, states) replace their earlier copy.  Each extract
+is read back on its own, so its columns bind by header name even when files list
+their columns in different orders.
 """
 
 from __future__ import annotations
 
 import posixpath
+from datetime import datetime
 from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.operators.relational import small_side, stack
+from tablekit.operators.relational import stack
 from tablekit.sources.files import read_delimited
 
 FLIGHTS = "flights"
@@ -62,28 +65,29 @@ def flight_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def land_flight_extracts(lines: DataFrame, raw_root: str, headers: Mapping[str, str]) -> DataFrame:
-    """Land the most recent delivery of every flight extract and return the manifest.
+    """Land every delivery of every flight extract and return the manifest.
 
     ``lines`` holds one row per delivered line with ``source_file``, ``source_line``
     and ``landed_at``.  The manifest has one row per file (``source_file``,
-    ``data_lines``, ``landed_at``) and is stored next to the landed files.
+    ``data_lines`` and ``landed_at`` of its most recent delivery) and is stored next
+    to the landed files.
     """
-    manifest = small_side(flight_deliveries(lines))
-    latest = lines.join(manifest.select("source_file", "landed_at"), ["source_file", "landed_at"], "left_semi")
-    body = latest.select("source_file", "source_line", *headers.keys())
+    keys = ["source_file", "landed_at"]
+    body = lines.select(*keys, "source_line", *headers.keys())
     # Contiguous line ranges per task: a large extract is split over many tasks, and
     # the part files, in name order, keep the file's line order.
-    ordered = body.repartitionByRange("source_file", "source_line").sortWithinPartitions("source_file", "source_line")
-    out = ordered.select("source_file", *[F.col(n).alias(h) for n, h in headers.items()])
+    ordered = body.repartitionByRange(*keys, "source_line").sortWithinPartitions(*keys, "source_line")
+    out = ordered.select(*keys, *[F.col(n).alias(h) for n, h in headers.items()])
     (
         _csv_writer(out, ";")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
+        .partitionBy(*keys)
         .csv(posixpath.join(raw_root, FLIGHTS))
     )
-    manifest.write.mode("overwrite").parquet(posixpath.join(raw_root, MANIFEST, FLIGHTS))
-    return lines.sparkSession.read.parquet(posixpath.join(raw_root, MANIFEST, FLIGHTS))
+    manifest_path = posixpath.join(raw_root, MANIFEST, FLIGHTS)
+    flight_deliveries(lines).write.mode("overwrite").parquet(manifest_path)
+    return lines.sparkSession.read.parquet(manifest_path)
 
 
 def land_file(df: DataFrame, raw_root: str, name: str, headers: Mapping[str, str], sep: str) -> str:
@@ -93,29 +97,48 @@ def land_file(df: DataFrame, raw_root: str, name: str, headers: Mapping[str, str
     return path
 
 
-def _extract_name(folder: str) -> str:
+def _folder_value(folder: str) -> str:
+    # Partition folder names hold %-escaped values.
     leaf = posixpath.basename(folder.rstrip("/"))
     return unquote(leaf.split("=", 1)[1]) if "=" in leaf else leaf
 
 
-def read_landed_extracts(spark: SparkSession, raw_root: str, headers: Mapping[str, str], sep: str = ";") -> DataFrame:
-    """Read every landed flight extract on its own and stack them by column name.
+def landed_deliveries(spark: SparkSession, raw_root: str, sep: str = ";") -> dict[tuple[str, str], list[str]]:
+    """Files of every landed delivery, keyed by (extract name, landing time text).
 
-    The file listing comes from the reader's index (no data is scanned for it).
-    Each extract's header names its columns, so a file whose columns come in a
-    different order still lands its values under the right names.
+    The listing comes from the reader's file index; no data is scanned for it.
     """
     root = posixpath.join(raw_root, FLIGHTS)
-    files = read_delimited(spark, root, sep=sep).inputFiles()
-    by_extract: dict[str, list[str]] = {}
-    for f in files:
-        by_extract.setdefault(posixpath.dirname(f), []).append(f)
-    if not by_extract:
+    deliveries: dict[tuple[str, str], list[str]] = {}
+    for uri in read_delimited(spark, root, sep=sep).inputFiles():
+        # The listing gives URIs; the reader takes plain paths.
+        f = unquote(uri)
+        delivery = posixpath.dirname(f)
+        key = (_folder_value(posixpath.dirname(delivery)), _folder_value(delivery))
+        deliveries.setdefault(key, []).append(f)
+    if not deliveries:
         raise FileNotFoundError(f"no flight extracts landed under {root}")
+    return deliveries
+
+
+def read_landed_extracts(spark: SparkSession, raw_root: str, headers: Mapping[str, str], sep: str = ";") -> DataFrame:
+    """Read the first landed delivery of every flight extract and stack them by name.
+
+    Each delivery is read on its own: its header names its columns, so a file whose
+    columns come in a different order still lands its values under the right names.
+    Adds ``source_file`` and ``landed_at``.
+    """
+    first: dict[str, tuple[datetime, list[str]]] = {}
+    for (name, landed), paths in landed_deliveries(spark, raw_root, sep).items():
+        when = datetime.fromisoformat(landed)
+        if name not in first or when < first[name][0]:
+            first[name] = (when, paths)
     parts = []
-    for folder, paths in sorted(by_extract.items()):
+    for name, (when, paths) in sorted(first.items()):
         raw = read_delimited(spark, sorted(paths), sep=sep)
-        bound = from_source_headers(raw, headers).withColumn("source_file", F.lit(_extract_name(folder)))
+        bound = from_source_headers(raw, headers).select(
+            F.lit(name).alias("source_file"), F.lit(when).cast("timestamp_ntz").alias("landed_at"), "*"
+        )
         parts.append(bound)
     return stack(*parts)
 
