@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablekit.jobs import common
 from tablekit.plans import aviation_reports as reports
 from tablekit.plans import flight_quality as quality
+from tablekit.plans import network
 from tablekit.plans.flights import airport_details, domestic_flights, flights_with_airports
 from tablekit.plans.loads import (
     AIRPORTS_TABLE,
@@ -183,3 +184,16 @@ def domestic_share_by_airport(spark: SparkSession, source_dir: str) -> DataFrame
 
 def international_movements_by_foreign_end(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.international_movements_by_foreign_end(common.flight_lines(spark, source_dir))
+
+
+def airport_route_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.airport_route_components(reports.route_passengers(_flights(spark, source_dir)))
+
+
+def airport_hub_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.airport_hub_rank(reports.route_passengers(_flights(spark, source_dir)))
+
+
+def airport_hop_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    flights = _flights(spark, source_dir)
+    return network.airport_hop_distance(flights, reports.route_passengers(flights))
