@@ -40,13 +40,14 @@ class Field:
 Contract = Sequence[Field]
 
 
-def conform(df: DataFrame, contract: Contract) -> DataFrame:
+def conform(df: DataFrame, contract: Contract, carry: Sequence[str] = ()) -> DataFrame:
     """Apply a contract: keep, convert, rename and order the listed columns.
 
-    Extra input columns are dropped; a missing one fails analysis.
+    Extra input columns are dropped unless named in ``carry`` (kept unchanged, after
+    the contract's columns); a missing column fails analysis.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(*[f.expression(types.get(f.source)) for f in contract])
+    return df.select(*[f.expression(types.get(f.source)) for f in contract], *[column(c) for c in carry])
 
 
 def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

@@ -39,16 +39,27 @@ def read_delimited(
     Quotes are escaped by doubling them, as spreadsheet exports do.  An empty field
     reads as NULL and a quoted empty field (``""``) as the empty string.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
-    reader = reader.option("emptyValue", _EMPTY_TEXT)
-    reader = reader.option("multiLine", options.pop("multiLine", False))
-    for key, value in options.items():
-        reader = reader.option(key, value)
+    reader = delimited_options(spark.read, sep, **options)
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", infer)
-    df = reader.csv(path if isinstance(path, str) else list(path))
+    return restore_empty_text(reader.csv(path if isinstance(path, str) else list(path)))
+
+
+def delimited_options(reader, sep: str, **options):
+    """Header, separator, doubled-quote escaping and empty-field handling for a
+    batch or streaming CSV reader."""
+    reader = reader.option("header", True).option("sep", sep).option("escape", '"')
+    reader = reader.option("emptyValue", _EMPTY_TEXT)
+    reader = reader.option("multiLine", options.pop("multiLine", False))
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader
+
+
+def restore_empty_text(df: DataFrame) -> DataFrame:
+    """Turn the parser's stand-in for a quoted empty field back into ''."""
     return df.select(
         *[
             F.when(F.col(f"`{f.name}`") == _EMPTY_TEXT, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
