@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.jobs import common
+from tablekit.plans import modeling
 from tablekit.plans import rentals as plan
 from tablekit.plans.loads import RENTALS_TABLE, load_car_rentals
-from tablekit.sources.files import export_report
+from tablekit.sources.files import export_report, read_delimited
+from tablekit.sources.landing import LISTINGS, land_file
 
 
 def _rentals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,3 +93,19 @@ def approx_rate_percentiles_by_state(spark: SparkSession, source_dir: str) -> Da
 
 def approx_distinct_owners_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.approx_distinct_owners_by_state(common.car_listings(spark, source_dir))
+
+
+def train_and_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the daily-rate model on the rental table, keep it and its coefficients."""
+    return modeling.train_rate_model(
+        _rentals(spark, source_dir),
+        common.table_path(spark, "rate_model"),
+        common.table_path(spark, "rate_model_coefficients"),
+    )
+
+
+def typed_listing_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the listing export, then read it back letting the reader infer column types."""
+    raw = common.raw_root(spark)
+    land_file(common.car_listings(spark, source_dir), raw, LISTINGS, plan.LISTING_SOURCE_HEADERS, ",")
+    return read_delimited(spark, posixpath.join(raw, LISTINGS), sep=",", infer=True, multiLine=True)
