@@ -9,23 +9,25 @@ executor be recovered from the last checkpoint instead of from the first step.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.operators.relational import BROADCAST_MAX_ROWS
-from tablekit.session import checkpoint_root
+from tablekit.session import checkpoint_root, fresh_path
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    The rows are cached while they are written, so they are computed only once.
+    One job materialises the state; the plan that follows starts from the written
+    files, so its lineage stays short and its size is known to the planner.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
+    spark = df.sparkSession
+    path = fresh_path(posixpath.join(checkpoint_root(spark), "graph-state"), "step")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _vertex_side(df: DataFrame, vertices: int) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.columns import as_float, as_int_or_zero, as_string, parse_date
 from tablekit.operators.contracts import Field, conform, output_names
-from tablekit.operators.relational import keep_in, small_side
+from tablekit.operators.ranking import newest_first
+from tablekit.operators.relational import keep_in, lookup, small_side
 
 # Business columns of a flight line, in file order, with the header each has in the
 # delivered ';'-separated extract.
@@ -116,7 +117,7 @@ def domestic_flights(lines: DataFrame, ordered: bool = False, deduplicate: bool
     """
     source = distinct_lines(lines) if deduplicate else lines
     flights = conform(keep_in(source, "clasificacion_vuelo", DOMESTIC_SPELLINGS), FLIGHT_CONTRACT)
-    return flights.orderBy(F.col("fecha").desc_nulls_last()) if ordered else flights
+    return newest_first(flights, "fecha") if ordered else flights
 
 
 def airport_details(registry: DataFrame) -> DataFrame:
@@ -133,5 +134,5 @@ def flights_with_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     attrs = airports.select(
         F.col("aeropuerto").alias("_code"), "oac", "denominacion", "region", "trafico", "provincia"
     )
-    joined = flights.join(attrs, flights["aeropuerto"] == attrs["_code"], "left")
+    joined = lookup(flights, attrs, "aeropuerto", "_code")
     return joined.select(*FLIGHT_COLUMNS, "oac", "denominacion", "region", "trafico", "provincia")

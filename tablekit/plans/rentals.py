@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import as_int, as_string, round_to_int
-from tablekit.operators.contracts import Field, conform
+from tablekit.operators.contracts import Field, align, conform
 from tablekit.operators.ranking import bottom_k, rank_desc, top_k
-from tablekit.operators.relational import small_side
+from tablekit.operators.relational import keep, lookup, small_side
 from tablekit.operators.sketches import approx_distinct, approx_quantiles
 
 EXCLUDED_STATE = "Texas"
@@ -92,18 +92,14 @@ def listings_with_states(listings: DataFrame, states: DataFrame) -> DataFrame:
 
     The state list is a small dimension; the planner broadcasts it by its size.
     """
-    left = conform(listings, LISTING_CONTRACT)
-    right = conform(states, STATE_CONTRACT)
-    joined = left.join(right, left["state_id1"] == right["state_id2"], "left")
-    return joined.select(*RENTAL_COLUMNS)
+    joined = lookup(conform(listings, LISTING_CONTRACT), conform(states, STATE_CONTRACT), "state_id1", "state_id2")
+    return align(joined, RENTAL_COLUMNS)
 
 
 def car_rentals(listings: DataFrame, states: DataFrame, excluded_state: str = EXCLUDED_STATE) -> DataFrame:
     """The rental analytics table: rated listings in known states other than the excluded one."""
     joined = listings_with_states(listings, states)
-    return joined.where(
-        F.col("rating").isNotNull() & F.col("state_name").isNotNull() & (F.col("state_name") != excluded_state)
-    )
+    return keep(joined, F.col("rating").isNotNull(), F.col("state_name").isNotNull(), F.col("state_name") != excluded_state)
 
 
 def rental_exclusion_counts(listings: DataFrame, states: DataFrame, excluded_state: str = EXCLUDED_STATE) -> DataFrame:
