@@ -15,7 +15,7 @@ from tablekit.plans.loads import (
     load_airport_details,
     load_domestic_flights,
 )
-from tablekit.sources.files import export_report, write_table
+from tablekit.sources.files import export_report, register_table, run_sql, write_table
 
 QUARANTINE_TABLE = "vuelos_cuarentena"
 
@@ -197,3 +197,22 @@ def airport_hub_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 def airport_hop_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     flights = _flights(spark, source_dir)
     return network.airport_hop_distance(flights, reports.route_passengers(flights))
+
+
+# The airline ranking written as SQL against the catalog table, the way a SQL client
+# of the warehouse asks it.
+CATALOG_TOP_AIRLINES_SQL = """
+SELECT aerolinea_nombre AS nombre_aerolinea, SUM(pasajeros) AS cantidad_pasajeros
+FROM {table}
+GROUP BY aerolinea_nombre
+ORDER BY cantidad_pasajeros DESC, aerolinea_nombre ASC NULLS LAST
+LIMIT 10
+"""
+
+
+def catalog_top_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load and register the flights table, then rank airlines with SQL over the catalog."""
+    path = common.table_path(spark, FLIGHTS_TABLE)
+    load_domestic_flights(common.flight_lines(spark, source_dir), path)
+    name = register_table(spark, FLIGHTS_TABLE, path)
+    return run_sql(spark, CATALOG_TOP_AIRLINES_SQL.format(table=name))

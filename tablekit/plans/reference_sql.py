@@ -374,6 +374,7 @@ REFERENCE_SQL = {
     "airport_details_load": AIRPORT_DETAILS_LOAD_SQL,
     "flights_with_airports": FLIGHTS_WITH_AIRPORTS_SQL,
     "top_airlines_by_passengers": TOP_AIRLINES_BY_PASSENGERS_SQL,
+    "catalog_top_airlines": TOP_AIRLINES_BY_PASSENGERS_SQL,
     "top_aircraft_by_flights": TOP_AIRCRAFT_BY_FLIGHTS_SQL,
     "top_airports_by_passengers": TOP_AIRPORTS_BY_PASSENGERS_SQL,
     "passengers_by_province": PASSENGERS_BY_PROVINCE_SQL,

@@ -21,6 +21,7 @@ JOBS = {
     "flights_with_airports": aviation.flights_with_airports_job,
     "top_airlines_by_passengers": aviation.top_airlines_by_passengers,
     "top_aircraft_by_flights": aviation.top_aircraft_by_flights,
+    "catalog_top_airlines": aviation.catalog_top_airlines,
     "top_airports_by_passengers": aviation.top_airports_by_passengers,
     "passengers_by_province": aviation.passengers_by_province,
     "movements_by_class_and_type": aviation.movements_by_class_and_type,
@@ -68,6 +69,7 @@ JOBS = {
 
 RANKED = {
     "top_airlines_by_passengers",
+    "catalog_top_airlines",
     "top_aircraft_by_flights",
     "top_airports_by_passengers",
     "bottom_states_by_rentals",
