@@ -14,6 +14,7 @@ from tablekit.plans.flights import (
     INTERNATIONAL_SPELLING,
     distinct_lines,
     is_domestic,
+    redelivered_files,
 )
 
 
@@ -85,14 +86,16 @@ def redelivered_extracts(lines: DataFrame) -> DataFrame:
     Only lines of redelivered files are compared: each distinct line version must
     occur in every delivery of its file for the deliveries to be identical.
     """
-    deliveries = lines.groupBy("source_file").agg(
+    names = redelivered_files(lines)
+    candidates = lines if names is None else lines.where(F.col("source_file").isin(names))
+    deliveries = candidates.groupBy("source_file").agg(
         F.countDistinct("landed_at").alias("entregas"),
         F.min("landed_at").alias("primera"),
         F.max("landed_at").alias("ultima"),
     )
     repeated = small_side(deliveries.where(F.col("entregas") >= 2))
     versions = (
-        lines.join(repeated.select("source_file", "entregas"), "source_file")
+        candidates.join(repeated.select("source_file", "entregas"), "source_file")
         .groupBy("source_file", "entregas", "source_line", *FLIGHT_BUSINESS_COLUMNS)
         .agg(_rows().alias("_in"))
     )

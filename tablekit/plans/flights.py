@@ -85,21 +85,49 @@ def is_domestic(col: str = "clasificacion_vuelo"):
     return F.lower(F.col(col)).isin(DOMESTIC_SPELLINGS)
 
 
+# Largest number of redelivered files handled by name; beyond it the per-file summary
+# is joined instead.
+REDELIVERED_NAME_LIMIT = 100_000
+
+
+def redelivered_files(lines: DataFrame, limit: int = REDELIVERED_NAME_LIMIT) -> list[str] | None:
+    """Names of files delivered more than once, or ``None`` when there are more than ``limit``.
+
+    One aggregate over two narrow columns; partial results are combined per task,
+    so only one row per file and task crosses the network.
+    """
+    per_file = lines.groupBy("source_file").agg(F.min("landed_at").alias("_a"), F.max("landed_at").alias("_b"))
+    names = per_file.where(F.col("_a") != F.col("_b")).select("source_file").limit(limit + 1).collect()
+    return None if len(names) > limit else sorted(r[0] for r in names)
+
+
+def _first_delivery(lines: DataFrame) -> DataFrame:
+    first = Window.partitionBy(*LINE_KEYS).orderBy(F.col("landed_at").asc())
+    return lines.withColumn("_pick", F.row_number().over(first)).where(F.col("_pick") == 1).drop("_pick")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each (source_file, source_line) once, taken from the file's first delivery.
 
-    Only files delivered more than once need de-duplication, so only their lines are
-    shuffled.  The per-file delivery summary has one row per file; it is broadcast
-    after a size check.
+    Files delivered once pass through untouched in a single scan.  Only lines of
+    redelivered files are shuffled to pick first deliveries, and they are read with
+    a ``source_file IN (...)`` filter that the Parquet reader uses to skip row groups.
+    With very many redelivered files, the per-file summary is joined instead (broadcast
+    after a size check).
     """
+    names = redelivered_files(lines)
+    if names is not None:
+        if not names:
+            return lines
+        once = lines.where(~F.col("source_file").isin(names))
+        again = _first_delivery(lines.where(F.col("source_file").isin(names)))
+        return once.unionByName(again)
     deliveries = lines.groupBy("source_file").agg(
         F.min("landed_at").alias("_first_landed"), F.max("landed_at").alias("_last_landed")
     )
     tagged = lines.join(small_side(deliveries), "source_file")
     once = tagged.where(F.col("_first_landed") == F.col("_last_landed"))
-    again = tagged.where(F.col("_first_landed") != F.col("_last_landed"))
-    first = Window.partitionBy(*LINE_KEYS).orderBy(F.col("landed_at").asc())
-    again = again.withColumn("_pick", F.row_number().over(first)).where(F.col("_pick") == 1).drop("_pick")
+    again = _first_delivery(tagged.where(F.col("_first_landed") != F.col("_last_landed")))
     return once.unionByName(again).drop("_first_landed", "_last_landed")
 
 

@@ -60,11 +60,10 @@ def test_flight_lines_dedupe_shuffles_only_redelivered_files(sources):
     df = domestic_flights(sources["lines"])
     df.collect()
     plan = plan_text(df)
-    # The per-file delivery summary is broadcast; the only line-level shuffle is the
-    # one that picks first deliveries among redelivered files.
-    assert "BroadcastHashJoin" in plan
+    # The only line-level shuffle picks first deliveries among redelivered files, whose
+    # lines are read through a pushed-down IN filter.
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert any("source_line" in line for line in exchanges)
-    for line in exchanges:
-        keys = line.split("hashpartitioning(", 1)[1]
-        assert "source_line" in keys or keys.count("#") == 1
+    assert exchanges and all("source_line" in line for line in exchanges)
+    pushed = [line[line.index("PushedFilters"):] for line in plan.splitlines() if "PushedFilters" in line]
+    picked = [p for p in pushed if "source_line" in p]
+    assert picked and all("In(source_file" in p or "EqualTo(source_file" in p for p in picked)
