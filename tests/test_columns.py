@@ -23,6 +23,7 @@ def _one_column(spark, values, fn):
 
 
 def test_passenger_text_reads_truncated_or_zero(spark):
+    # Made-up passenger texts covering every reading rule.
     values = ["12", "12.7", "-3.9", " 42 ", "\t7\n", "1e3", "2.5E1", "x", "s/d", "", None, "NaN", "Infinity",
               "12d", "1,5", "3000000000", "2147483647.9", "-2147483648.5", "-2147483649", ".5", "5."]
     got = _one_column(spark, values, as_int_or_zero)

@@ -46,6 +46,7 @@ def test_register_table_and_sql(spark, scratch):
 
 
 def test_report_export_is_one_ordered_file(spark, scratch):
+    # Made-up names, one with non-ASCII letters to check the UTF-8 output.
     path = _fresh(scratch, "report")
     ranked = spark.createDataFrame([("Línea Ñ", 9), ("b", 5), ("a", 5)], "name string, n long").orderBy(
         F.desc("n"), "name"
@@ -132,3 +133,16 @@ def test_jdbc_round_trip(spark, sf001):
     back = read_jdbc(spark, url, "states", partition_column='"n"', num_partitions=4, properties=props)
     assert back.rdd.getNumPartitions() == 4
     assert _bag(back) == _bag(numbered)
+
+
+def test_typed_listing_scan_round_trip(spark, sf001):
+    from tablekit.jobs import rentals as rental_jobs
+
+    typed = rental_jobs.typed_listing_scan(spark, sf001)
+    types = {f.name: f.dataType.simpleString() for f in typed.schema.fields}
+    assert types["renterTripsTaken"] == "int" and types["rate.daily"] == "int"
+    assert types["location.latitude"] == "double"
+    source = common.car_listings(spark, sf001)
+    got = typed.selectExpr("`owner.id` AS o", "`renterTripsTaken` AS t", "`rate.daily` AS r")
+    want = source.selectExpr("owner_id AS o", "rentertripstaken AS t", "rate_daily AS r")
+    assert _bag(got) == _bag(want)
