@@ -12,14 +12,17 @@
 
 from __future__ import annotations
 
-import sys
 import math
+import posixpath
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
+
+from tablekit.session import checkpoint_root, fresh_path
 
 # Python functions of this module run inside tasks; ship them by value so executors
 # need no installed copy of the package.
@@ -49,19 +52,32 @@ def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
 def _summarise(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             counts = counts.add(batch["item"].dropna().value_counts(), fill_value=0).astype("int64")
             counts = _reduce_counters(counts, k)
-        yield pd.DataFrame({"item": counts.index.astype(object), "count": counts.to_numpy(dtype="int64")})
+        yield pd.DataFrame(
+            {
+                "item": counts.index.astype(object),
+                "count": counts.to_numpy(dtype="int64"),
+                "rows": pd.Series([0] * len(counts), dtype="int64"),
+            }
+        )
+        # The task's row count travels as one extra row without an item.
+        yield pd.DataFrame({"item": [None], "count": [0], "rows": [rows]}).astype({"count": "int64", "rows": "int64"})
 
     return run
 
 
 def frequent_items_summary(df: DataFrame, col: str, k: int) -> DataFrame:
-    """Per-task Misra-Gries summaries of ``col`` (at most k rows per task), added up per item."""
+    """Per-task Misra-Gries summaries of ``col`` (at most k rows per task), added up per item.
+
+    The row with a NULL item carries the total number of input rows.
+    """
     items = df.select(F.col(col).cast("string").alias("item"))
-    partial = items.mapInPandas(_summarise(k), "item string, count long")
-    return partial.groupBy("item").agg(F.sum("count").alias("lower_bound"))
+    partial = items.mapInPandas(_summarise(k), "item string, count long, rows long")
+    return partial.groupBy("item").agg(F.sum("count").alias("lower_bound"), F.sum("rows").alias("rows"))
 
 
 def heavy_hitters(df: DataFrame, col: str, share: float, counters: int | None = None) -> DataFrame:
@@ -72,9 +88,15 @@ def heavy_hitters(df: DataFrame, col: str, share: float, counters: int | None =
     and ``estimate`` is within delta / 2 of the true count.
     """
     k = counters or math.ceil(4 / share)
-    total = df.count()
+    # One pass over the data; the summary (at most k rows per task) is written to the
+    # checkpoint folder so that the total and the filter below do not read the data again.
+    spark = df.sparkSession
+    path = fresh_path(posixpath.join(checkpoint_root(spark), "summaries"), "frequent-items")
+    frequent_items_summary(df, col, k).write.parquet(path)
+    summary = spark.read.parquet(path)
+    total = summary.where(F.col("item").isNull()).first()
+    total = int(total["rows"]) if total is not None and total["rows"] is not None else 0
     delta = total / (k + 1)
-    summary = frequent_items_summary(df, col, k)
-    return summary.where(F.col("lower_bound") >= F.lit(share * total - delta)).select(
+    return summary.where(F.col("item").isNotNull() & (F.col("lower_bound") >= F.lit(share * total - delta))).select(
         "item", (F.col("lower_bound") + F.lit(delta / 2)).cast("double").alias("estimate")
     )

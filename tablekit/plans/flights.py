@@ -85,9 +85,9 @@ def is_domestic(col: str = "clasificacion_vuelo"):
     return F.lower(F.col(col)).isin(DOMESTIC_SPELLINGS)
 
 
-# Largest number of redelivered files handled by name; beyond it the per-file summary
-# is joined instead.
-REDELIVERED_NAME_LIMIT = 100_000
+# Largest number of redelivered files handled by name (the names travel inside every
+# task's plan); beyond it the per-file summary is joined instead.
+REDELIVERED_NAME_LIMIT = 10_000
 
 
 def redelivered_files(lines: DataFrame, limit: int = REDELIVERED_NAME_LIMIT) -> list[str] | None:

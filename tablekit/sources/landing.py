@@ -73,11 +73,9 @@ def land_flight_extracts(lines: DataFrame, raw_root: str, headers: Mapping[str,
     to the landed files.
     """
     keys = ["source_file", "landed_at"]
-    body = lines.select(*keys, "source_line", *headers.keys())
-    # Contiguous line ranges per task: a large extract is split over many tasks, and
-    # the part files, in name order, keep the file's line order.
-    ordered = body.repartitionByRange(*keys, "source_line").sortWithinPartitions(*keys, "source_line")
-    out = ordered.select(*keys, *[F.col(n).alias(h) for n, h in headers.items()])
+    # No shuffle: each task writes its own lines of each delivery, in line order.
+    body = lines.select(*keys, "source_line", *headers.keys()).sortWithinPartitions(*keys, "source_line")
+    out = body.select(*keys, *[F.col(n).alias(h) for n, h in headers.items()])
     (
         _csv_writer(out, ";")
         .mode("overwrite")
