@@ -195,8 +195,7 @@ def airport_hub_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def airport_hop_distance(spark: SparkSession, source_dir: str) -> DataFrame:
-    flights = _flights(spark, source_dir)
-    return network.airport_hop_distance(flights, reports.route_passengers(flights))
+    return network.airport_hop_distance(_flights(spark, source_dir))
 
 
 # The airline ranking written as SQL against the catalog table, the way a SQL client

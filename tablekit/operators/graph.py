@@ -27,7 +27,12 @@ def _cut(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = fresh_path(posixpath.join(checkpoint_root(spark), "graph-state"), "step")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize(edges: DataFrame) -> DataFrame:
+    """Compute an edge table once and continue from the written copy."""
+    return _cut(edges)
 
 
 def _vertex_side(df: DataFrame, vertices: int) -> DataFrame:
