@@ -215,3 +215,7 @@ def catalog_top_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
     load_domestic_flights(common.flight_lines(spark, source_dir), path)
     name = register_table(spark, FLIGHTS_TABLE, path)
     return run_sql(spark, CATALOG_TOP_AIRLINES_SQL.format(table=name))
+
+
+def route_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.route_month_over_month(_flights(spark, source_dir))

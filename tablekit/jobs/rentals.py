@@ -109,3 +109,7 @@ def typed_listing_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = common.raw_root(spark)
     land_file(common.car_listings(spark, source_dir), raw, LISTINGS, plan.LISTING_SOURCE_HEADERS, ",")
     return read_delimited(spark, posixpath.join(raw, LISTINGS), sep=",", infer=True, multiLine=True)
+
+
+def host_concentration_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return plan.host_concentration_by_state(_rentals(spark, source_dir))

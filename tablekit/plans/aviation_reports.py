@@ -258,3 +258,23 @@ def airports_by_province_and_type(airports: DataFrame) -> DataFrame:
         F.count(F.when(F.col("elev").isNull(), 1)).alias("sin_elev"),
     )
 
+
+
+def route_month_over_month(flights: DataFrame) -> DataFrame:
+    """Passengers per unordered route and calendar month, with the change against the
+    route's immediately preceding month (NULL when it has no row there or it was 0)."""
+    dated = flights.where(
+        F.col("fecha").isNotNull() & F.col("aeropuerto").isNotNull() & F.col("origen_destino").isNotNull()
+    )
+    monthly = dated.groupBy(
+        F.least("aeropuerto", "origen_destino").alias("extremo_a"),
+        F.greatest("aeropuerto", "origen_destino").alias("extremo_b"),
+        first_of_month("fecha").alias("mes"),
+    ).agg(F.sum("pasajeros").alias("pasajeros"), rows().alias("movimientos"))
+    by_route = Window.partitionBy("extremo_a", "extremo_b").orderBy("mes")
+    prev = F.when(F.lag("mes").over(by_route) == F.add_months("mes", -1), F.lag("pasajeros").over(by_route))
+    staged = monthly.withColumn("pasajeros_mes_anterior", prev)
+    before = F.col("pasajeros_mes_anterior")
+    return staged.withColumn(
+        "variacion", F.when(before.isNotNull() & (before != 0), (F.col("pasajeros") - before) / before)
+    )

@@ -356,6 +356,26 @@ GROUP BY fueltype, rating, rentertripstaken, reviewcount, location_city, locatio
     vehicle_year, airportcity
 HAVING COUNT(*) >= 2"""
 
+ROUTE_MONTH_OVER_MONTH_SQL = f"""WITH {FLIGHTS_CTE},
+monthly AS (
+    SELECT least(aeropuerto, origen_destino) AS extremo_a, greatest(aeropuerto, origen_destino) AS extremo_b,
+        CAST(date_trunc('month', fecha) AS DATE) AS mes, CAST(SUM(pasajeros) AS BIGINT) AS pasajeros,
+        COUNT(*) AS movimientos
+    FROM flights WHERE fecha IS NOT NULL AND aeropuerto IS NOT NULL AND origen_destino IS NOT NULL
+    GROUP BY 1, 2, 3)
+SELECT m.*, p.pasajeros AS pasajeros_mes_anterior,
+    CASE WHEN p.pasajeros <> 0 THEN (m.pasajeros - p.pasajeros) / p.pasajeros END AS variacion
+FROM monthly m LEFT JOIN monthly p
+  ON m.extremo_a = p.extremo_a AND m.extremo_b = p.extremo_b AND p.mes = m.mes - INTERVAL 1 MONTH"""
+
+HOST_CONCENTRATION_BY_STATE_SQL = f"""WITH {RENTALS_CTE},
+per_host AS (SELECT state_name, owner_id, COUNT(*) AS n FROM rentals GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY state_name ORDER BY n DESC, owner_id ASC) AS r FROM per_host)
+SELECT state_name, CAST(SUM(n) AS BIGINT) AS listings, COUNT(*) AS hosts,
+    CAST(SUM(n) FILTER (WHERE r <= 5) AS BIGINT) AS listings_top,
+    SUM(n) FILTER (WHERE r <= 5) / SUM(n) AS cuota_top
+FROM ranked GROUP BY 1"""
+
 RAW_LANDING_SQL = """
 WITH d AS (SELECT source_file, landed_at, COUNT(*) AS data_lines FROM flight_movements GROUP BY 1, 2)
 SELECT source_file, arg_max(data_lines, landed_at) AS data_lines, MAX(landed_at) AS landed_at
@@ -416,6 +436,8 @@ REFERENCE_SQL = {
     "model_share_within_make": MODEL_SHARE_WITHIN_MAKE_SQL,
     "state_trips_per_listing_rank": STATE_TRIPS_PER_LISTING_RANK_SQL,
     "duplicate_listing_rows": DUPLICATE_LISTING_ROWS_SQL,
+    "route_month_over_month": ROUTE_MONTH_OVER_MONTH_SQL,
+    "host_concentration_by_state": HOST_CONCENTRATION_BY_STATE_SQL,
     "raw_landing": RAW_LANDING_SQL,
     "aviation_full_refresh": AVIATION_FULL_REFRESH_SQL,
     "car_rental_full_refresh": CAR_RENTAL_FULL_REFRESH_SQL,

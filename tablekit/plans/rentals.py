@@ -257,3 +257,24 @@ def approx_distinct_owners_by_state(listings: DataFrame, rsd: float = 0.01) -> D
         approx_distinct("owner_id", rsd).alias("hosts_aprox"), _rows().alias("listings")
     )
 
+
+
+def host_concentration_by_state(rentals: DataFrame, top: int = 5) -> DataFrame:
+    """Share of each state's rental rows held by its ``top`` largest hosts.
+
+    Hosts are ranked per state by rows (ties: smaller owner_id).  The filter on the row
+    number lets Spark keep only the best ``top`` hosts per state inside each task before
+    the shuffle, so a large state never sends all of its hosts to one task.
+    """
+    per_host = rentals.groupBy("state_name", "owner_id").agg(_rows().alias("n"))
+    order = Window.partitionBy("state_name").orderBy(F.col("n").desc(), F.col("owner_id").asc_nulls_last())
+    leaders = (
+        per_host.withColumn("_r", F.row_number().over(order))
+        .where(F.col("_r") <= top)
+        .groupBy("state_name")
+        .agg(F.sum("n").alias("listings_top"))
+    )
+    totals = per_host.groupBy("state_name").agg(F.sum("n").alias("listings"), _rows().alias("hosts"))
+    return totals.join(leaders, "state_name").select(
+        "state_name", "listings", "hosts", "listings_top", (F.col("listings_top") / F.col("listings")).alias("cuota_top")
+    )

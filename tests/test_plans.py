@@ -67,3 +67,10 @@ def test_flight_lines_dedupe_shuffles_only_redelivered_files(sources):
     pushed = [line[line.index("PushedFilters"):] for line in plan.splitlines() if "PushedFilters" in line]
     picked = [p for p in pushed if "source_line" in p]
     assert picked and all("In(source_file" in p or "EqualTo(source_file" in p for p in picked)
+
+
+def test_top_hosts_are_limited_before_the_shuffle(sources):
+    df = rental_plan.host_concentration_by_state(rental_plan.car_rentals(sources["listings"], sources["states"]))
+    df.collect()
+    plan = plan_text(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -37,6 +37,7 @@ JOBS = {
     "airline_name_variants": aviation.airline_name_variants,
     "route_passengers": aviation.route_passengers,
     "route_passenger_km": aviation.route_passenger_km,
+    "route_month_over_month": aviation.route_month_over_month,
     "airport_registry_duplicates": aviation.airport_registry_duplicates,
     "airports_by_province_and_type": aviation.airports_by_province_and_type,
     "flight_quality_report": aviation.flight_quality_report,
@@ -62,6 +63,7 @@ JOBS = {
     "model_share_within_make": rentals.model_share_within_make,
     "state_trips_per_listing_rank": rentals.state_trips_per_listing_rank,
     "duplicate_listing_rows": rentals.duplicate_listing_rows,
+    "host_concentration_by_state": rentals.host_concentration_by_state,
     "raw_landing": loads.raw_landing,
     "aviation_full_refresh": loads.aviation_refresh,
     "car_rental_full_refresh": loads.car_rental_refresh,
