@@ -11,23 +11,29 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablekit.operators.relational import BROADCAST_MAX_ROWS
 from tablekit.session import checkpoint_root, fresh_path
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def _cut(df: DataFrame, **measures) -> DataFrame | tuple[DataFrame, dict]:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     One job materialises the state; the plan that follows starts from the written
-    files, so its lineage stays short and its size is known to the planner.
+    files, so its lineage stays short and its size is known to the planner.  Named
+    aggregate ``measures`` (columns) are observed during that same write and returned
+    with the state, so convergence checks need no extra pass.
     """
     spark = df.sparkSession
     path = fresh_path(posixpath.join(checkpoint_root(spark), "graph-state"), "step")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    if not measures:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    obs = Observation(f"graph-step-{posixpath.basename(path)}")
+    df.observe(obs, *[m.alias(name) for name, m in measures.items()]).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), obs.get
 
 
 def materialize(edges: DataFrame) -> DataFrame:
@@ -71,12 +77,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         updated = best.join(_vertex_side(labels, n), "vertex", "right").select(
             "vertex",
             F.when(F.col("offer") < F.col("component"), F.col("offer")).otherwise(F.col("component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_changed"),
+            F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("_changed"),
         )
-        updated = _cut(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
+        updated, seen = _cut(updated, changed=F.count(F.when(F.col("_changed"), 1)))
         labels = updated.drop("_changed")
-        if not changed:
+        if not seen.get("changed"):
             return labels
     raise RuntimeError("connected components did not converge")
 
@@ -101,8 +106,8 @@ def hop_distances(edges: DataFrame, source, src: str = "src", dst: str = "dst")
             .distinct()
             .join(_vertex_side(visited, seen), "vertex", "left_anti")
         )
-        reached = _cut(reached)
-        size = reached.count()
+        reached, measured = _cut(reached, size=F.count(F.lit(1)))
+        size = int(measured.get("size") or 0)
         if size == 0:
             return visited
         seen += size
@@ -153,14 +158,10 @@ def weighted_pagerank(
         if step % check_every:
             scores = new_scores
             continue
-        new_scores = _cut(new_scores)
-        change = (
-            new_scores.join(_vertex_side(scores.withColumnRenamed("score", "old"), n), "vertex")
-            .agg(F.sum(F.abs(F.col("score") - F.col("old"))))
-            .first()[0]
-        )
-        scores = new_scores
-        if change < tolerance:
+        compared = new_scores.join(_vertex_side(scores.withColumnRenamed("score", "old"), n), "vertex")
+        written, seen = _cut(compared, change=F.sum(F.abs(F.col("score") - F.col("old"))))
+        scores = written.select("vertex", "score")
+        if (seen.get("change") or 0.0) < tolerance:
             break
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select("vertex", (F.col("score") / F.lit(total)).alias("score"))
