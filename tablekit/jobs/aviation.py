@@ -219,3 +219,7 @@ def catalog_top_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def route_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.route_month_over_month(_flights(spark, source_dir))
+
+
+def airline_route_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.airline_route_share(_flights(spark, source_dir))

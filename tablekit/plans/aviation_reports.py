@@ -278,3 +278,26 @@ def route_month_over_month(flights: DataFrame) -> DataFrame:
     return staged.withColumn(
         "variacion", F.when(before.isNotNull() & (before != 0), (F.col("pasajeros") - before) / before)
     )
+
+
+def airline_route_share(flights: DataFrame) -> DataFrame:
+    """Each airline's passengers and share on every unordered route, with its place on
+    the route (ties share a place); the share is NULL when the route carried nobody."""
+    routed = flights.where(F.col("aeropuerto").isNotNull() & F.col("origen_destino").isNotNull())
+    per_airline = routed.groupBy(
+        F.least("aeropuerto", "origen_destino").alias("extremo_a"),
+        F.greatest("aeropuerto", "origen_destino").alias("extremo_b"),
+        "aerolinea_nombre",
+    ).agg(F.sum("pasajeros").alias("pasajeros"), rows().alias("movimientos"))
+    route = Window.partitionBy("extremo_a", "extremo_b")
+    route_total = F.sum("pasajeros").over(route)
+    place = F.rank().over(route.orderBy(F.col("pasajeros").desc()))
+    return per_airline.select(
+        "extremo_a",
+        "extremo_b",
+        "aerolinea_nombre",
+        "pasajeros",
+        "movimientos",
+        F.when(route_total != 0, F.col("pasajeros") / route_total).alias("cuota"),
+        place.cast("int").alias("puesto"),
+    )

@@ -368,6 +368,17 @@ SELECT m.*, p.pasajeros AS pasajeros_mes_anterior,
 FROM monthly m LEFT JOIN monthly p
   ON m.extremo_a = p.extremo_a AND m.extremo_b = p.extremo_b AND p.mes = m.mes - INTERVAL 1 MONTH"""
 
+AIRLINE_ROUTE_SHARE_SQL = f"""WITH {FLIGHTS_CTE},
+per_airline AS (
+    SELECT least(aeropuerto, origen_destino) AS extremo_a, greatest(aeropuerto, origen_destino) AS extremo_b,
+        aerolinea_nombre, CAST(SUM(pasajeros) AS BIGINT) AS pasajeros, COUNT(*) AS movimientos
+    FROM flights WHERE aeropuerto IS NOT NULL AND origen_destino IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *,
+    CASE WHEN SUM(pasajeros) OVER (PARTITION BY extremo_a, extremo_b) <> 0
+         THEN pasajeros / SUM(pasajeros) OVER (PARTITION BY extremo_a, extremo_b) END AS cuota,
+    CAST(rank() OVER (PARTITION BY extremo_a, extremo_b ORDER BY pasajeros DESC) AS INTEGER) AS puesto
+FROM per_airline"""
+
 HOST_CONCENTRATION_BY_STATE_SQL = f"""WITH {RENTALS_CTE},
 per_host AS (SELECT state_name, owner_id, COUNT(*) AS n FROM rentals GROUP BY 1, 2),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY state_name ORDER BY n DESC, owner_id ASC) AS r FROM per_host)
@@ -437,6 +448,7 @@ REFERENCE_SQL = {
     "state_trips_per_listing_rank": STATE_TRIPS_PER_LISTING_RANK_SQL,
     "duplicate_listing_rows": DUPLICATE_LISTING_ROWS_SQL,
     "route_month_over_month": ROUTE_MONTH_OVER_MONTH_SQL,
+    "airline_route_share": AIRLINE_ROUTE_SHARE_SQL,
     "host_concentration_by_state": HOST_CONCENTRATION_BY_STATE_SQL,
     "raw_landing": RAW_LANDING_SQL,
     "aviation_full_refresh": AVIATION_FULL_REFRESH_SQL,

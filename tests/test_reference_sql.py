@@ -38,6 +38,7 @@ JOBS = {
     "route_passengers": aviation.route_passengers,
     "route_passenger_km": aviation.route_passenger_km,
     "route_month_over_month": aviation.route_month_over_month,
+    "airline_route_share": aviation.airline_route_share,
     "airport_registry_duplicates": aviation.airport_registry_duplicates,
     "airports_by_province_and_type": aviation.airports_by_province_and_type,
     "flight_quality_report": aviation.flight_quality_report,
