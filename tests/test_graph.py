@@ -90,28 +90,29 @@ def test_pagerank_small(edges_df):
         assert got[v] == pytest.approx(s, abs=1e-9)
 
 
-@pytest.fixture(scope="module")
-def route_network(spark, sf001):
-    flights = domestic_flights(common.flight_lines(spark, sf001))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def route_network(request, spark, data_root):
+    source = f"{data_root}/{request.param}"
+    flights = domestic_flights(common.flight_lines(spark, source))
     routes = [(r.extremo_a, r.extremo_b, r.movimientos) for r in reports.route_passengers(flights).collect()]
-    return flights, routes
+    return source, flights, routes
 
 
-def test_route_queries_match_brute_force(spark, sf001, route_network):
-    flights, routes = route_network
+def test_route_queries_match_brute_force(spark, route_network):
+    source, flights, routes = route_network
     components = _components(routes)
     sizes = {}
     for label in components.values():
         sizes[label] = sizes.get(label, 0) + 1
-    got = {r.aeropuerto: (r.componente, r.tamano) for r in aviation.airport_route_components(spark, sf001).collect()}
+    got = {r.aeropuerto: (r.componente, r.tamano) for r in aviation.airport_route_components(spark, source).collect()}
     assert got == {v: (c, sizes[c]) for v, c in components.items()}
 
     source = busiest_airport(flights)
-    hops = {r.aeropuerto: r.saltos for r in aviation.airport_hop_distance(spark, sf001).collect()}
+    hops = {r.aeropuerto: r.saltos for r in aviation.airport_hop_distance(spark, source).collect()}
     assert hops == _bfs(routes, source)
 
     want = _pagerank(routes)
-    ranked = aviation.airport_hub_rank(spark, sf001).collect()
+    ranked = aviation.airport_hub_rank(spark, source).collect()
     assert {r.aeropuerto for r in ranked} == set(want)
     for r in ranked:
         assert r.score == pytest.approx(want[r.aeropuerto], rel=1e-6, abs=1e-10)
