@@ -107,9 +107,9 @@ def test_route_queries_match_brute_force(spark, route_network):
     got = {r.aeropuerto: (r.componente, r.tamano) for r in aviation.airport_route_components(spark, source).collect()}
     assert got == {v: (c, sizes[c]) for v, c in components.items()}
 
-    source = busiest_airport(flights)
+    start = busiest_airport(flights)
     hops = {r.aeropuerto: r.saltos for r in aviation.airport_hop_distance(spark, source).collect()}
-    assert hops == _bfs(routes, source)
+    assert hops == _bfs(routes, start)
 
     want = _pagerank(routes)
     ranked = aviation.airport_hub_rank(spark, source).collect()
