@@ -1,6 +1,6 @@
 """Run one job from the command line, for example from a scheduler:
 
-    spark-submit tablekit/jobs/__main__.py aviation_refresh /data/sources
+    spark-submit --py-files tablekit.zip tablekit/jobs/__main__.py aviation_refresh /data/sources
     python -m tablekit.jobs top_airlines_by_passengers /data/sources --show 20
 
 The job's result is printed (``--show`` rows) or, with ``--output``, written as Parquet.
