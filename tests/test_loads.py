@@ -146,3 +146,22 @@ def test_typed_listing_scan_round_trip(spark, sf001):
     got = typed.selectExpr("`owner.id` AS o", "`renterTripsTaken` AS t", "`rate.daily` AS r")
     want = source.selectExpr("owner_id AS o", "rentertripstaken AS t", "rate_daily AS r")
     assert _bag(got) == _bag(want)
+
+
+def test_ranked_report_jobs_export_what_they_return(spark, sf001):
+    import csv
+    import glob
+
+    from tablekit.jobs import aviation as aviation_jobs
+    from tablekit.jobs import rentals as rental_jobs
+
+    for job, name in [
+        (aviation_jobs.top_airlines_by_passengers, "top_airlines_by_passengers"),
+        (rental_jobs.top_models_by_rentals, "top_models_by_rentals"),
+    ]:
+        ranked = [tuple("" if v is None else str(v) for v in r) for r in job(spark, sf001).collect()]
+        files = glob.glob(os.path.join(common.report_path(spark, name).replace("file:", ""), "*.csv"))
+        assert len(files) == 1
+        with open(files[0], encoding="utf-8", newline="") as f:
+            rows = list(csv.reader(f))
+        assert [tuple(r) for r in rows[1:]] == ranked
