@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from tablekit.operators.ranking import newest_first
+
 from tablekit.plans.flights import (
     FLIGHT_SOURCE_HEADERS,
     airport_details,
@@ -44,9 +47,23 @@ AIRPORT_SOURCE_HEADERS = {
 }
 
 
+def write_newest_first(df: DataFrame, key: str, table_path: str, name: str) -> int:
+    """Write ``df`` sorted by ``key`` descending (NULLs last) and return the row count.
+
+    A global sort reads its input twice: once to sample range boundaries and once to
+    shuffle.  The rows are kept on the executors' local disks in between, so the
+    source is read and converted once.
+    """
+    rows = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        return write_table(newest_first(rows, key), table_path, name)
+    finally:
+        rows.unpersist()
+
+
 def load_domestic_flights(lines: DataFrame, table_path: str, deduplicate: bool = True) -> int:
     """Build the domestic-flights table (ordered by ``fecha`` descending) and replace it."""
-    return write_table(domestic_flights(lines, ordered=True, deduplicate=deduplicate), table_path, FLIGHTS_TABLE)
+    return write_newest_first(domestic_flights(lines, deduplicate=deduplicate), "fecha", table_path, FLIGHTS_TABLE)
 
 
 def load_airport_details(registry: DataFrame, table_path: str) -> int:
@@ -78,7 +95,7 @@ def aviation_full_refresh(
 
     landed_lines = read_landed_extracts(spark, raw_root, FLIGHT_SOURCE_HEADERS)
     landed_airports = read_landed_file(spark, raw_root, AIRPORTS, AIRPORT_SOURCE_HEADERS, ";")
-    flights = domestic_flights(landed_lines, ordered=True, deduplicate=False)
+    flights = domestic_flights(landed_lines, deduplicate=False)
     airports = airport_details(landed_airports)
     # Resolve both plans before anything is written, so a broken input fails the run
     # before either table is touched.
@@ -86,7 +103,7 @@ def aviation_full_refresh(
     assert all(resolved)
     paths = {FLIGHTS_TABLE: posixpath.join(warehouse, FLIGHTS_TABLE), AIRPORTS_TABLE: posixpath.join(warehouse, AIRPORTS_TABLE)}
     counts = {
-        FLIGHTS_TABLE: write_table(flights, paths[FLIGHTS_TABLE], FLIGHTS_TABLE),
+        FLIGHTS_TABLE: write_newest_first(flights, "fecha", paths[FLIGHTS_TABLE], FLIGHTS_TABLE),
         AIRPORTS_TABLE: write_table(airports, paths[AIRPORTS_TABLE], AIRPORTS_TABLE),
     }
     for name, path in paths.items():
