@@ -9,6 +9,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tablekit.session import checkpoint_root, fresh_path
+
 log = logging.getLogger(__name__)
 
 # Largest number of rows a computed side may have and still be broadcast.  A
@@ -50,12 +52,17 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a computed side for broadcast only after checking its row count.
 
-    The side is cached so the size check and the join share one evaluation.  Beyond
-    the bound it is returned unmarked, and the planner uses a shuffle join (with
-    adaptive skew handling) instead.
+    The side is computed once and written to the session's shared checkpoint folder,
+    so the size check and the join read the same rows, no executor memory is held
+    for it, and a lost executor does not force recomputing it.  Beyond the bound it
+    is returned unmarked, and the planner uses a shuffle join (with adaptive skew
+    handling) instead.
     """
-    df = df.cache()
-    return F.broadcast(df) if bounded(df, max_rows) else df
+    spark = df.sparkSession
+    path = fresh_path(f"{checkpoint_root(spark)}/small-sides", "side")
+    df.write.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    return F.broadcast(written) if bounded(written, max_rows) else written
 
 
 def lookup(fact: DataFrame, dim: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:
