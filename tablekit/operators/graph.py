@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablekit.operators.relational import BROADCAST_MAX_ROWS
+from tablekit.operators.relational import fits_broadcast
 from tablekit.session import checkpoint_root, fresh_path
 
 
@@ -42,9 +42,9 @@ def materialize(edges: DataFrame) -> DataFrame:
 
 
 def _vertex_side(df: DataFrame, vertices: int) -> DataFrame:
-    """Per-vertex state joined to the edges: broadcast while the vertex count is bounded,
-    so the (larger) edge table stays in place; beyond the bound, a shuffle join."""
-    return F.broadcast(df) if vertices <= BROADCAST_MAX_ROWS else df
+    """Per-vertex state joined to the edges: broadcast while its size is bounded, so the
+    (larger) edge table stays in place; beyond the bound, a shuffle join."""
+    return F.broadcast(df) if fits_broadcast(df, vertices) else df
 
 
 def both_directions(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -59,31 +59,43 @@ def vertices_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
     return edges.select(F.col(src).alias("vertex")).union(edges.select(F.col(dst).alias("vertex"))).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
-    Min-label propagation: each round a vertex takes the smallest label among itself
-    and its neighbours.  The number of rounds is bounded by the component diameter.
-    Returns ``vertex``, ``component``.
+    Every round a vertex takes the smallest label among its own and its neighbours',
+    hands that offer to the vertex its label names, and then replaces its label by
+    that label's own label.  The last two steps halve the remaining distances, so the
+    number of rounds grows with the logarithm of the longest path, not with its length.
+    Runs until nothing changes.  Returns ``vertex``, ``component``.
     """
     adjacency = _cut(both_directions(edges, src, dst).distinct())
-    labels = _cut(adjacency.select(F.col("u").alias("vertex")).distinct().withColumn("component", F.col("vertex")))
-    n = labels.count()
-    for _ in range(max_iterations):
-        offered = adjacency.join(_vertex_side(labels.withColumnRenamed("vertex", "u"), n), "u").select(
-            F.col("v").alias("vertex"), F.col("component").alias("offer")
+    first = adjacency.groupBy(F.col("u").alias("vertex")).agg(F.min("v").alias("least"))
+    labels, seen = _cut(
+        first.select("vertex", F.least("vertex", "least").alias("component")), vertices=F.count(F.lit(1))
+    )
+    n = seen.get("vertices") or 0
+    while n:
+        offers = (
+            adjacency.join(_vertex_side(labels.withColumnRenamed("vertex", "v"), n), "v")
+            .groupBy(F.col("u").alias("vertex"))
+            .agg(F.min("component").alias("offer"))
         )
-        best = offered.groupBy("vertex").agg(F.min("offer").alias("offer"))
-        updated = best.join(_vertex_side(labels, n), "vertex", "right").select(
-            "vertex",
-            F.when(F.col("offer") < F.col("component"), F.col("offer")).otherwise(F.col("component")).alias("component"),
-            F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("_changed"),
+        held = offers.join(_vertex_side(labels, n), "vertex")
+        nothing = F.lit(None).cast(labels.schema["component"].dataType)
+        merged = (
+            held.select("vertex", F.least("offer", "component").alias("label"), F.col("component").alias("old"))
+            .unionByName(held.select(F.col("component").alias("vertex"), F.col("offer").alias("label"), nothing.alias("old")))
+            .groupBy("vertex")
+            .agg(F.min("label").alias("label"), F.min("old").alias("old"))
         )
-        updated, seen = _cut(updated, changed=F.count(F.when(F.col("_changed"), 1)))
-        labels = updated.drop("_changed")
+        merged = _cut(merged)
+        named = merged.select(F.col("vertex").alias("label"), F.col("label").alias("component"))
+        jumped = merged.join(_vertex_side(named, n), "label").select("vertex", "component", "old")
+        jumped, seen = _cut(jumped, changed=F.count(F.when(F.col("component") != F.col("old"), 1)))
+        labels = jumped.drop("old")
         if not seen.get("changed"):
-            return labels
-    raise RuntimeError("connected components did not converge")
+            break
+    return labels
 
 
 def hop_distances(edges: DataFrame, source, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -163,5 +175,7 @@ def weighted_pagerank(
         scores = written.select("vertex", "score")
         if (seen.get("change") or 0.0) < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still change by more than {tolerance} after {max_iterations} steps")
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select("vertex", (F.col("score") / F.lit(total)).alias("score"))

@@ -9,14 +9,16 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablekit.session import checkpoint_root, fresh_path
+from tablekit.session import stored_with_count
 
 log = logging.getLogger(__name__)
 
-# Largest number of rows a computed side may have and still be broadcast.  A
+# Largest size in bytes that a computed side may have and still be broadcast.  A
 # broadcast copy is built on the driver and shipped to every executor, so it must be
 # bounded independently of the data size.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# What a row costs in a broadcast hash table besides its values.
+ROW_OVERHEAD_BYTES = 24
 
 
 def keep_in(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
@@ -44,25 +46,28 @@ def stack(*dfs: DataFrame) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, dfs)
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def row_bytes(df: DataFrame) -> int:
+    """Expected bytes of one row in a broadcast table, from the column types."""
+    widths = {"string": 32, "binary": 32, "tinyint": 8, "boolean": 8}
+    return ROW_OVERHEAD_BYTES + sum(widths.get(kind, 8 if "<" not in kind else 128) for _, kind in df.dtypes)
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a computed side for broadcast only after checking its row count.
+def fits_broadcast(df: DataFrame, rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``rows`` rows shaped like ``df`` stay under the broadcast limit."""
+    return rows * row_bytes(df) <= max_bytes
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark a computed side for broadcast only after checking its size.
 
     The side is computed once and written to the session's shared checkpoint folder,
-    so the size check and the join read the same rows, no executor memory is held
-    for it, and a lost executor does not force recomputing it.  Beyond the bound it
-    is returned unmarked, and the planner uses a shuffle join (with adaptive skew
-    handling) instead.
+    with its rows counted during that write, so the size check and the join read the
+    same rows, no executor memory is held for it, and a lost executor does not force
+    recomputing it.  Beyond the bound it is returned unmarked, and the planner uses a
+    shuffle join (with adaptive skew handling) instead.
     """
-    spark = df.sparkSession
-    path = fresh_path(f"{checkpoint_root(spark)}/small-sides", "side")
-    df.write.parquet(path)
-    written = spark.read.schema(df.schema).parquet(path)
-    return F.broadcast(written) if bounded(written, max_rows) else written
+    written, rows = stored_with_count(df, "small-sides")
+    return F.broadcast(written) if fits_broadcast(written, rows, max_bytes) else written
 
 
 def lookup(fact: DataFrame, dim: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:

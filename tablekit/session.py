@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(app_name: str = "tablekit", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -52,3 +53,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_path(root: str, prefix: str) -> str:
     """A new, unused folder name under ``root`` (no folder is created)."""
     return os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:12]}")
+
+
+def stored_with_count(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Compute ``df`` once into the shared checkpoint folder; the written copy and its row count.
+
+    Plans that continue from the copy have a short lineage, know its size, and survive
+    the loss of executors because the files lie on shared storage.  The rows are counted
+    while they are written.
+    """
+    path = fresh_path(f"{checkpoint_root(df.sparkSession)}/{label}", "part")
+    seen = Observation(os.path.basename(path))
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), int(seen.get["rows"] or 0)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the copy."""
+    return stored_with_count(df, label)[0]

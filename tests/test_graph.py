@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import deque
 
 import numpy as np
 import pytest
 
 from tablekit.jobs import aviation, common
+from tablekit.operators import graph
 from tablekit.operators.graph import connected_components, hop_distances, weighted_pagerank
 from tablekit.plans import aviation_reports as reports
 from tablekit.plans.flights import domestic_flights
@@ -132,3 +134,16 @@ def test_components_of_a_long_path(spark):
     got = {r.vertex: r.component for r in connected_components(spark.createDataFrame(path, "src string, dst string, w long")).collect()}
     assert set(got.values()) == {"n000"} and len(got) == 41
 
+
+
+def test_components_of_a_long_path_take_few_rounds(spark, monkeypatch):
+    """A shuffled path of 1,500 hops is one component, found in a logarithmic number of rounds."""
+    names = list(range(1500))
+    random.Random(5).shuffle(names)
+    edges = spark.createDataFrame(list(zip(names, names[1:])) + [(9001, 9000)], "src long, dst long").coalesce(2)
+    steps = []
+    cut = graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df, **kw: (steps.append(1), cut(df, **kw))[1])
+    got = {r["vertex"]: r["component"] for r in graph.connected_components(edges).collect()}
+    assert got == {**{v: 0 for v in names}, 9000: 9000, 9001: 9000}
+    assert len(steps) < 2 * 30

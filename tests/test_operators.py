@@ -44,10 +44,10 @@ def test_rank_desc_matches_brute_force(spark):
 def test_small_side_beyond_its_bound_is_not_broadcast(spark):
     facts = spark.range(1000).withColumn("k", F.col("id") % 10)
     dim = spark.range(10).withColumnRenamed("id", "k").withColumn("name", F.concat(F.lit("n"), F.col("k")))
-    side = relational.small_side(dim, max_rows=5)
+    side = relational.small_side(dim, max_bytes=5)
     joined = facts.join(side, "k")
     assert joined.count() == 1000
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" not in plan.lower()
-    bounded = facts.join(relational.small_side(dim, max_rows=50), "k")
+    bounded = facts.join(relational.small_side(dim, max_bytes=50_000), "k")
     assert "broadcast" in bounded._jdf.queryExecution().optimizedPlan().toString().lower()
