@@ -144,4 +144,4 @@ def mix_sources(
 def first_words(text: Column, n: Column) -> Column:
     """The text up to the end of its n-th word."""
     pattern = F.concat(F.lit("^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){"), n.cast("string"), F.lit("}+"))
-    return F.regexp_extract(text, pattern, F.lit(0))
+    return F.coalesce(F.regexp_substr(text, pattern), F.lit(""))
