@@ -3,8 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tablekit.llm import exact_duplicates, mixing, near_duplicates, packing, quality_rules
+from pyspark.sql import functions as F
+
+from tablekit.llm import (
+    exact_duplicates,
+    fuzzy_passages,
+    language_crf,
+    license_templates,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_rules,
+    site_style,
+)
 from tablekit.sources.files import read_table
 
 # Weights of the sources in code point order, repeating.
@@ -39,3 +50,26 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return near_duplicates.near_duplicates(_documents(spark, source_dir))
+
+
+def passages_across_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share, small edits allowed."""
+    return fuzzy_passages.shared_passages(_documents(spark, source_dir))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return license_templates.scan_licenses(_documents(spark, source_dir))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is never learned from."""
+    documents = _documents(spark, source_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    predicted = language_crf.identify_languages(documents, ~held_out)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every page, without the parts that frame it."""
+    return site_style.extract_main_text(read_table(spark, source_dir, "pages"))
