@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.llm.words import SHINGLE_WORDS, shingle_hashes, word_hashes
+from tablekit.llm.words import SHINGLE_WORDS, mix, shingle_hashes, word_hashes
 from tablekit.operators.relational import small_side
 from tablekit.session import stored
 
@@ -39,13 +39,20 @@ SLICES_PER_ROW = 500
 
 
 def seeds(words: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the five-word runs that are smallest in some window."""
+    """Positions and hashes of the five-word runs that are smallest in some window.
+
+    Where a text repeats the same words over and over, one run is smallest again and again;
+    these are numbered, so that such a stretch still gives matches at many positions.
+    """
     runs = shingle_hashes(words)
     if not len(runs):
         return np.empty(0, np.int64), runs
     views = np.lib.stride_tricks.sliding_window_view(runs, min(window, len(runs)))
     at = np.unique(views.argmin(axis=1) + np.arange(len(views)))
-    return at, runs[at]
+    hashes, number = runs[at], np.arange(len(at))
+    again = np.concatenate([[False], (hashes[1:] == hashes[:-1]) & (np.diff(at) <= window)])
+    number = number - np.maximum.accumulate(np.where(again, 0, number))
+    return at, np.where(number > 0, mix(hashes + number.astype(np.uint64)), hashes)
 
 
 def _seed_rows(min_words: int):
