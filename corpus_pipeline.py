@@ -62,9 +62,9 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     taken = taken.groupBy("doc_id", "size").agg(F.max("taken").alias("_taken"))
     whole = F.array_repeat(F.col("size"), F.floor(F.col("_taken") / F.col("size")).cast("int"))
     rest = F.col("_taken") % F.col("size")
-    takes = taken.select("doc_id", "size", F.explode(F.when(rest > 0, F.concat(whole, F.array(rest))).otherwise(whole)).alias("_words"))
+    takes = taken.select("doc_id", F.col("size").alias("_size"), F.explode(F.when(rest > 0, F.concat(whole, F.array(rest))).otherwise(whole)).alias("_words"))
     mixed = docs.join(small_side(takes), "doc_id")
-    text = F.when(F.col("_words") == F.col("size"), F.col("text")).otherwise(first_words(F.col("text"), F.col("_words")))
+    text = F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(first_words(F.col("text"), F.col("_words")))
     return _with_text(mixed, text, docs.columns)
 
 
