@@ -31,7 +31,7 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 DAY_MONTH_YEAR = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 # "HH:MM" with hour 00-23 and minute 00-59.
-HOUR_MINUTE = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+HOUR_MINUTE = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647

@@ -34,9 +34,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output path is given")
     parser.add_argument("--output", help="write the result as Parquet to this path")
+    parser.add_argument("--root", help="folder for the tables a job writes; runs with the same root replace them")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tablekit-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.source_dir)
+    keep = {"root": args.root} if args.root else {}
+    result = jobs[args.job](spark, args.source_dir, **keep)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

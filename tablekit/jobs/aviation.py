@@ -32,35 +32,35 @@ def _monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.airline_monthly_passengers(_flights(spark, source_dir))
 
 
-def domestic_flights_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def domestic_flights_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build and replace the domestic-flights table; return the table as written."""
-    path = common.table_path(spark, FLIGHTS_TABLE)
+    root = common.output_root(spark, root)
+    path = common.table_path(root, FLIGHTS_TABLE)
     load_domestic_flights(common.flight_lines(spark, source_dir), path)
     return spark.read.parquet(path)
 
 
-def airport_details_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def airport_details_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build and replace the airport-details table; return the table as written."""
-    path = common.table_path(spark, AIRPORTS_TABLE)
+    root = common.output_root(spark, root)
+    path = common.table_path(root, AIRPORTS_TABLE)
     load_airport_details(common.airport_registry(spark, source_dir), path)
     return spark.read.parquet(path)
 
 
-def _loaded_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return domestic_flights_load(spark, source_dir)
-
-
-def top_airlines_by_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the flights table, rank airlines by passengers and export the ranking."""
-    ranked = reports.top_airlines_by_passengers(_loaded_flights(spark, source_dir))
-    export_report(ranked, common.report_path(spark, "top_airlines_by_passengers"))
+def top_airlines_by_passengers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rank airlines by domestic passengers and export the ranking."""
+    root = common.output_root(spark, root)
+    ranked = reports.top_airlines_by_passengers(_flights(spark, source_dir))
+    export_report(ranked, common.report_path(root, "top_airlines_by_passengers"))
     return ranked
 
 
-def top_aircraft_by_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the flights table, rank aircraft types by movements and export the ranking."""
-    ranked = reports.top_aircraft_by_flights(_loaded_flights(spark, source_dir))
-    export_report(ranked, common.report_path(spark, "top_aircraft_by_flights"))
+def top_aircraft_by_flights(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rank aircraft types by domestic movements and export the ranking."""
+    root = common.output_root(spark, root)
+    ranked = reports.top_aircraft_by_flights(_flights(spark, source_dir))
+    export_report(ranked, common.report_path(root, "top_aircraft_by_flights"))
     return ranked
 
 
@@ -154,9 +154,10 @@ def flight_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.flight_quality_report(common.flight_lines(spark, source_dir))
 
 
-def flight_bad_rows_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+def flight_bad_rows_quarantine(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write unreadable domestic lines to the quarantine table; return that table."""
-    path = common.table_path(spark, QUARANTINE_TABLE)
+    root = common.output_root(spark, root)
+    path = common.table_path(root, QUARANTINE_TABLE)
     write_table(quality.flight_bad_rows(common.flight_lines(spark, source_dir)), path, QUARANTINE_TABLE)
     return spark.read.parquet(path)
 
@@ -209,11 +210,12 @@ LIMIT 10
 """
 
 
-def catalog_top_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
+def catalog_top_airlines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Load and register the flights table, then rank airlines with SQL over the catalog."""
-    path = common.table_path(spark, FLIGHTS_TABLE)
+    root = common.output_root(spark, root)
+    path = common.table_path(root, FLIGHTS_TABLE)
     load_domestic_flights(common.flight_lines(spark, source_dir), path)
-    name = register_table(spark, FLIGHTS_TABLE, path)
+    name = register_table(spark, FLIGHTS_TABLE, path, common.database_of(root))
     return run_sql(spark, CATALOG_TOP_AIRLINES_SQL.format(table=name))
 
 

@@ -18,24 +18,27 @@ def _rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.car_rentals(common.car_listings(spark, source_dir), common.us_states(spark, source_dir))
 
 
-def car_rentals_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def car_rentals_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build and replace the rental analytics table; return the table as written."""
-    path = common.table_path(spark, RENTALS_TABLE)
+    root = common.output_root(spark, root)
+    path = common.table_path(root, RENTALS_TABLE)
     load_car_rentals(common.car_listings(spark, source_dir), common.us_states(spark, source_dir), path)
     return spark.read.parquet(path)
 
 
-def bottom_states_by_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the rental table, rank the five states with the fewest trips and export them."""
-    ranked = plan.bottom_states_by_rentals(car_rentals_load(spark, source_dir))
-    export_report(ranked, common.report_path(spark, "bottom_states_by_rentals"))
+def bottom_states_by_rentals(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rank the five states with the fewest trips and export them."""
+    root = common.output_root(spark, root)
+    ranked = plan.bottom_states_by_rentals(_rentals(spark, source_dir))
+    export_report(ranked, common.report_path(root, "bottom_states_by_rentals"))
     return ranked
 
 
-def top_models_by_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the rental table, rank (model, make) pairs by trips and export the ranking."""
-    ranked = plan.top_models_by_rentals(car_rentals_load(spark, source_dir))
-    export_report(ranked, common.report_path(spark, "top_models_by_rentals"))
+def top_models_by_rentals(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rank (model, make) pairs by trips and export the ranking."""
+    root = common.output_root(spark, root)
+    ranked = plan.top_models_by_rentals(_rentals(spark, source_dir))
+    export_report(ranked, common.report_path(root, "top_models_by_rentals"))
     return ranked
 
 
@@ -95,18 +98,20 @@ def approx_distinct_owners_by_state(spark: SparkSession, source_dir: str) -> Dat
     return plan.approx_distinct_owners_by_state(common.car_listings(spark, source_dir))
 
 
-def train_and_score(spark: SparkSession, source_dir: str) -> DataFrame:
+def train_and_score(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Fit the daily-rate model on the rental table, keep it and its coefficients."""
+    root = common.output_root(spark, root)
     return modeling.train_rate_model(
         _rentals(spark, source_dir),
-        common.table_path(spark, "rate_model"),
-        common.table_path(spark, "rate_model_coefficients"),
+        common.table_path(root, "rate_model"),
+        common.table_path(root, "rate_model_coefficients"),
     )
 
 
-def typed_listing_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+def typed_listing_scan(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Land the listing export, then read it back letting the reader infer column types."""
-    raw = common.raw_root(spark)
+    root = common.output_root(spark, root)
+    raw = common.raw_root(root)
     land_file(common.car_listings(spark, source_dir), raw, LISTINGS, plan.LISTING_SOURCE_HEADERS, ",")
     return read_delimited(spark, posixpath.join(raw, LISTINGS), sep=",", infer=True, multiLine=True)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -26,16 +26,6 @@ def keep_in(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
     return df.where(F.lower(F.col(col)).isin(list(values)))
 
 
-def exclude(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows whose value differs from ``value``; NULL is dropped too (three-valued logic)."""
-    return df.where(F.col(col) != F.lit(value))
-
-
-def require(df: DataFrame, *cols: str) -> DataFrame:
-    """Rows that have a value in every listed column."""
-    return df.where(functools.reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-
-
 def keep(df: DataFrame, *predicates: Column) -> DataFrame:
     """Rows for which the conjunction of the predicates is true."""
     return df.where(functools.reduce(lambda a, b: a & b, predicates))
@@ -81,22 +71,7 @@ def lookup(fact: DataFrame, dim: DataFrame, left_key: str, right_key: str, how:
     return fact.join(dim, fact[left_key] == dim[right_key], how)
 
 
-def count_rows(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Number of rows of each named table."""
-    return {name: df.count() for name, df in tables.items()}
-
-
 def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Attach a row counter that fills in when ``df`` is written (no extra pass)."""
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
-def total_by(df: DataFrame, keys: Sequence[str], measure: str, alias: str) -> DataFrame:
-    """Sum of a measure per key (partial sums are combined before the shuffle)."""
-    return df.groupBy(*keys).agg(F.sum(measure).alias(alias))
-
-
-def count_by(df: DataFrame, keys: Sequence[str], alias: str) -> DataFrame:
-    """Rows per key."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))

@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-
-from tablekit.operators.ranking import newest_first
+from pyspark.sql import functions as F
 
 from tablekit.plans.flights import (
     FLIGHT_SOURCE_HEADERS,
@@ -21,6 +19,7 @@ from tablekit.plans.flights import (
     domestic_flights,
 )
 from tablekit.plans.rentals import LISTING_SOURCE_HEADERS, STATE_SOURCE_HEADERS, car_rentals
+from tablekit.session import fresh_path
 from tablekit.sources.files import register_table, write_table
 from tablekit.sources.landing import (
     AIRPORTS,
@@ -50,15 +49,11 @@ AIRPORT_SOURCE_HEADERS = {
 def write_newest_first(df: DataFrame, key: str, table_path: str, name: str) -> int:
     """Write ``df`` sorted by ``key`` descending (NULLs last) and return the row count.
 
-    A global sort reads its input twice: once to sample range boundaries and once to
-    shuffle.  The rows are kept on the executors' local disks in between, so the
-    source is read and converted once.
+    Rows with one key are ordered by a hash of their other columns, so that a date with
+    very many rows, or all rows without a date, can be spread over several files.
     """
-    rows = df.persist(StorageLevel.DISK_ONLY)
-    try:
-        return write_table(newest_first(rows, key), table_path, name)
-    finally:
-        rows.unpersist()
+    others = [c for c in df.columns if c != key]
+    return write_table(df.orderBy(F.col(key).desc_nulls_last(), F.xxhash64(*others)), table_path, name)
 
 
 def load_domestic_flights(lines: DataFrame, table_path: str, deduplicate: bool = True) -> int:
@@ -89,7 +84,12 @@ def aviation_full_refresh(
     database: str | None = None,
 ) -> DataFrame:
     """Land flight extracts and the airport list, rebuild both aviation tables from
-    the landed copies, register them and return their row counts."""
+    the landed copies, register them and return their row counts.
+
+    Each run lands its sources in a folder of its own and reads only that, so nothing
+    from an earlier run gets into the tables.
+    """
+    raw_root = fresh_path(raw_root, "refresh")
     land_flight_extracts(lines, raw_root, FLIGHT_SOURCE_HEADERS)
     land_file(registry, raw_root, AIRPORTS, AIRPORT_SOURCE_HEADERS, ";")
 

@@ -155,13 +155,55 @@ def test_ranked_report_jobs_export_what_they_return(spark, sf001):
     from tablekit.jobs import aviation as aviation_jobs
     from tablekit.jobs import rentals as rental_jobs
 
+    root = common.output_root(spark, None)
     for job, name in [
         (aviation_jobs.top_airlines_by_passengers, "top_airlines_by_passengers"),
         (rental_jobs.top_models_by_rentals, "top_models_by_rentals"),
     ]:
-        ranked = [tuple("" if v is None else str(v) for v in r) for r in job(spark, sf001).collect()]
-        files = glob.glob(os.path.join(common.report_path(spark, name).replace("file:", ""), "*.csv"))
+        ranked = [tuple("" if v is None else str(v) for v in r) for r in job(spark, sf001, root).collect()]
+        files = glob.glob(os.path.join(common.report_path(root, name).replace("file:", ""), "*.csv"))
         assert len(files) == 1
         with open(files[0], encoding="utf-8", newline="") as f:
             rows = list(csv.reader(f))
         assert [tuple(r) for r in rows[1:]] == ranked
+
+
+def test_refresh_in_one_root_keeps_nothing_of_the_run_before(spark, data_root, sf001):
+    from tablekit.jobs import aviation as aviation_jobs
+    from tablekit.jobs import loads as load_jobs
+
+    root = common.output_root(spark, None)
+    load_jobs.aviation_refresh(spark, os.path.join(data_root, "sf0.001"), root)
+    load_jobs.aviation_refresh(spark, sf001, root)
+    table = spark.read.parquet(common.table_path(root, "aeropuerto_tabla"))
+    assert _bag(table) == _bag(aviation_jobs.domestic_flights_load(spark, sf001))
+
+
+def test_loads_side_by_side_keep_their_own_rows(spark, data_root, sf001):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from tablekit.jobs import aviation as aviation_jobs
+
+    sources = [os.path.join(data_root, "sf0.001"), sf001]
+    with ThreadPoolExecutor(2) as pool:
+        loaded = list(pool.map(lambda source: aviation_jobs.domestic_flights_load(spark, source), sources))
+    for source, table in zip(sources, loaded):
+        assert table.count() == aviation_jobs._flights(spark, source).count()
+
+
+def test_rows_without_a_date_are_spread_and_come_last(spark):
+    from tablekit.plans.loads import write_newest_first
+
+    rows = spark.range(40_000).selectExpr("IF(id % 10 = 0, date_add(DATE'2022-01-01', CAST(id % 300 AS INT)), NULL) AS fecha", "id AS n")
+    path = common.table_path(common.output_root(spark, None), "spread")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_newest_first(rows, "fecha", path, "spread")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.parquet(path).selectExpr("_metadata.file_name AS f", "fecha").groupBy("f").agg(
+        F.min("fecha").alias("low"), F.max("fecha").alias("high"), F.count_if(F.col("fecha").isNull()).alias("none")
+    ).orderBy("f").collect()
+    assert sum(r["none"] > 0 for r in files) >= 3
+    dated = [r for r in files if r["high"]]
+    assert all(a["low"] >= b["high"] for a, b in zip(dated, dated[1:]))
