@@ -65,7 +65,7 @@ def apportion(parties: DataFrame, votes: str, seats: Column, group: Sequence[str
     """
     members = Window.partitionBy(*[F.col(c) for c in group]) if group else Window.partitionBy(F.lit(0))
     known = parties.withColumn("_seats", seats).withColumn("_half", F.count(F.lit(1)).over(members) / 2)
-    known = known.withColumn("_rate", F.col(votes) / F.sum(votes).over(members))
+    known = known.withColumn("_rate", F.try_divide(F.col(votes), F.sum(votes).over(members)))
     sure = F.greatest(F.floor(F.col("_rate") * (F.col("_seats") - F.col("_half")) + 0.5) - 1, F.lit(0))
     most = F.floor(F.col("_rate") * (F.col("_seats") + F.col("_half")) + 0.5) + 1
     known = known.withColumn("_sure", F.coalesce(sure, F.lit(0)).cast("long"))
