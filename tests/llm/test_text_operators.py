@@ -209,7 +209,8 @@ def test_mix_follows_its_targets(spark, nothing):
         assert (got.taken <= 2 * got["size"]).all() and len(got) == 302
         size, taken = got["size"].sum(), got.fillna({"source": "-"}).groupby("source").agg({"taken": "sum", "target": "first", "source_size": "first"})
         assert taken.target.sum() == pytest.approx(1.5 * size) and (taken.target <= 2 * taken.source_size + 1e-6).all()
-        assert (abs(taken.taken - taken.target) <= 2 * mixing.BLOCK_WORDS).all()
+        shards = np.maximum(np.ceil(taken.source_size / shard_words), 1)  # each ends in a block that is not full
+        assert (abs(taken.taken - taken.target) <= (1 + shards) * mixing.BLOCK_WORDS).all()
     assert mixing.mix_sources(nothing, mixing.cycled_weights(nothing, (1,))).count() == 0
 
 
