@@ -2,6 +2,7 @@
 
     spark-submit --py-files tablekit.zip tablekit/jobs/__main__.py aviation_refresh /data/sources
     python -m tablekit.jobs top_airlines_by_passengers /data/sources --show 20
+    python -m tablekit.jobs scheduled_extract_loads /data/sources --delivered /data/inbox --root /data/warehouse
 
 The job's result is printed (``--show`` rows) or, with ``--output``, written as Parquet.
 """
@@ -12,9 +13,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tablekit.jobs import aviation, loads, rentals
+from tablekit.jobs import aviation, deliveries, loads, rentals
 
-MODULES = (aviation, rentals, loads)
+MODULES = (aviation, rentals, loads, deliveries)
 
 
 def available_jobs() -> dict:
@@ -35,9 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output path is given")
     parser.add_argument("--output", help="write the result as Parquet to this path")
     parser.add_argument("--root", help="folder for the tables a job writes; runs with the same root replace them")
+    parser.add_argument("--delivered", help="folder of delivered text files, for the jobs that load these")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tablekit-{args.job}").getOrCreate()
-    keep = {"root": args.root} if args.root else {}
+    keep = {name: value for name in ("root", "delivered") if (value := getattr(args, name))}
     result = jobs[args.job](spark, args.source_dir, **keep)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

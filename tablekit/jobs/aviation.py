@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablekit.jobs import common
+from tablekit.operators.relational import small_side
 from tablekit.plans import aviation_reports as reports
 from tablekit.plans import flight_quality as quality
-from tablekit.plans import network
-from tablekit.plans.flights import airport_details, domestic_flights, flights_with_airports
+from tablekit.plans import flight_pairs, network
+from tablekit.plans.flights import airport_details, distinct_lines, domestic_flights, domestic_rows, flights_with_airports
 from tablekit.plans.loads import (
     AIRPORTS_TABLE,
     FLIGHTS_TABLE,
+    add_to_months,
     load_airport_details,
     load_domestic_flights,
+    store_by_month,
 )
 from tablekit.sources.files import export_report, register_table, run_sql, write_table
 
@@ -225,3 +229,25 @@ def route_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def airline_route_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.airline_route_share(_flights(spark, source_dir))
+
+
+def airport_pair_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flight_pairs.airport_pair_balance(_flights(spark, source_dir))
+
+
+def monthly_partition_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Add the extracts that landed on the latest day to a flights table stored by month.
+
+    Returns the rows of each month and how many of them are new.  The table is built from
+    all other extracts first.
+    """
+    path = common.table_path(common.output_root(spark, root), f"{FLIGHTS_TABLE}_por_mes")
+    lines = common.flight_lines(spark, source_dir)
+    first_landed = lines.groupBy("source_file").agg(F.to_date(F.min("landed_at")).alias("day"))
+    newest = small_side(first_landed.where(F.col("day") == F.lit(first_landed.agg(F.max("day")).first()[0])).select("source_file"))
+    flights = domestic_rows(distinct_lines(lines), carry=("source_file",))
+    store_by_month(flights.join(newest, "source_file", "left_anti"), path)
+    add_to_months(flights.join(newest, "source_file", "left_semi"), path)
+    is_new = F.col("new").isNotNull()
+    table = spark.read.parquet(path).join(newest.withColumn("new", F.lit(True)), "source_file", "left")
+    return table.groupBy("mes").agg(F.count(F.lit(1)).alias("filas"), F.count_if(is_new).alias("filas_nuevas"))

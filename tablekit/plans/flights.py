@@ -136,6 +136,11 @@ def domestic_lines(lines: DataFrame) -> DataFrame:
     return keep_in(distinct_lines(lines), "clasificacion_vuelo", DOMESTIC_SPELLINGS)
 
 
+def domestic_rows(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Domestic lines in table form, keeping extra columns such as ``landed_at``."""
+    return conform(keep_in(lines, "clasificacion_vuelo", DOMESTIC_SPELLINGS), FLIGHT_CONTRACT, carry=carry)
+
+
 def domestic_flights(lines: DataFrame, ordered: bool = False, deduplicate: bool = True) -> DataFrame:
     """The typed domestic-flights table from raw flight lines.
 
@@ -144,7 +149,7 @@ def domestic_flights(lines: DataFrame, ordered: bool = False, deduplicate: bool
     the written table is; reports do not need that global sort.
     """
     source = distinct_lines(lines) if deduplicate else lines
-    flights = conform(keep_in(source, "clasificacion_vuelo", DOMESTIC_SPELLINGS), FLIGHT_CONTRACT)
+    flights = domestic_rows(source)
     return newest_first(flights, "fecha") if ordered else flights
 
 

@@ -13,13 +13,15 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.operators.relational import small_side
 from tablekit.plans.flights import (
+    FLIGHT_COLUMNS,
     FLIGHT_SOURCE_HEADERS,
     airport_details,
     domestic_flights,
 )
 from tablekit.plans.rentals import LISTING_SOURCE_HEADERS, STATE_SOURCE_HEADERS, car_rentals
-from tablekit.session import fresh_path
+from tablekit.session import fresh_path, stored
 from tablekit.sources.files import register_table, write_table
 from tablekit.sources.landing import (
     AIRPORTS,
@@ -71,6 +73,36 @@ def load_car_rentals(listings: DataFrame, states: DataFrame, table_path: str) ->
     return write_table(car_rentals(listings, states), table_path, RENTALS_TABLE)
 
 
+def _replace_months(rows: DataFrame, path: str) -> None:
+    """Write flights by month; the files of months without rows in ``rows`` stay as they are."""
+    months = rows.withColumn("mes", F.trunc("fecha", "month"))
+    months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mes").parquet(path)
+
+
+def store_by_month(flights: DataFrame, path: str) -> None:
+    """Write a new flights table stored by month of ``fecha``; it keeps each row's ``source_file``."""
+    _replace_months(flights.select("source_file", *FLIGHT_COLUMNS), path)
+
+
+def add_to_months(flights: DataFrame, path: str) -> None:
+    """Add the flights of some files to a table stored by month.
+
+    Only months that gain rows are rewritten.  Rows that the table already has from these
+    files are replaced, so adding the same files again changes nothing.
+    """
+    added = stored(flights.select("source_file", *FLIGHT_COLUMNS), "months")
+    month = F.trunc("fecha", "month")
+    touched, files = small_side(added.select(month.alias("mes")).distinct()), small_side(added.select("source_file").distinct())
+    table = added.sparkSession.read.schema(f"{_ddl(added)}, mes date").parquet(path)
+    kept = table.join(touched, table["mes"].eqNullSafe(touched["mes"]), "left_semi").join(files, "source_file", "left_anti")
+    # Computed before the write, which replaces the files that it reads.
+    _replace_months(stored(kept.drop("mes").unionByName(added), "months"), path)
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
+
+
 def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 

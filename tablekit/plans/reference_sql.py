@@ -274,6 +274,24 @@ SELECT aeropuerto, COUNT(*) AS total,
     COUNT(*) FILTER (WHERE lower(clasificacion_vuelo) IN ('doméstico', 'domestico')) / COUNT(*) AS cuota_domestica
 FROM lines GROUP BY 1"""
 
+AIRPORT_PAIR_BALANCE_SQL = f"""WITH {FLIGHTS_CTE}, directed AS (
+    SELECT lower(tipo_de_movimiento) = 'despegue' AS leaves, aeropuerto, origen_destino FROM flights
+    WHERE lower(tipo_de_movimiento) IN ('despegue', 'aterrizaje') AND aeropuerto IS NOT NULL AND origen_destino IS NOT NULL
+)
+SELECT CASE WHEN leaves THEN aeropuerto ELSE origen_destino END AS origen,
+    CASE WHEN leaves THEN origen_destino ELSE aeropuerto END AS destino,
+    COUNT(*) FILTER (WHERE leaves) AS despegues, COUNT(*) FILTER (WHERE NOT leaves) AS aterrizajes,
+    COUNT(*) FILTER (WHERE leaves) - COUNT(*) FILTER (WHERE NOT leaves) AS diferencia
+FROM directed GROUP BY 1, 2"""
+
+MONTHLY_PARTITION_REFRESH_SQL = f"""WITH {LINES_CTE}, landed AS (
+    SELECT source_file, CAST(MIN(landed_at) AS DATE) AS day FROM flight_movements GROUP BY 1
+)
+SELECT CAST(date_trunc('month', {_day_month_year('fecha')}) AS DATE) AS mes, COUNT(*) AS filas,
+    COUNT(*) FILTER (WHERE day = (SELECT MAX(day) FROM landed)) AS filas_nuevas
+FROM lines JOIN landed USING (source_file)
+WHERE lower(clasificacion_vuelo) IN ('doméstico', 'domestico') GROUP BY 1"""
+
 INTERNATIONAL_MOVEMENTS_BY_FOREIGN_END_SQL = f"""WITH {LINES_CTE}
 SELECT origen_destino, COUNT(*) AS movimientos,
     CAST(SUM(COALESCE({_whole_number('pasajeros')}, 0)) AS BIGINT) AS pasajeros,
@@ -450,6 +468,8 @@ REFERENCE_SQL = {
     "route_month_over_month": ROUTE_MONTH_OVER_MONTH_SQL,
     "airline_route_share": AIRLINE_ROUTE_SHARE_SQL,
     "host_concentration_by_state": HOST_CONCENTRATION_BY_STATE_SQL,
+    "airport_pair_balance": AIRPORT_PAIR_BALANCE_SQL,
+    "monthly_partition_refresh": MONTHLY_PARTITION_REFRESH_SQL,
     "raw_landing": RAW_LANDING_SQL,
     "aviation_full_refresh": AVIATION_FULL_REFRESH_SQL,
     "car_rental_full_refresh": CAR_RENTAL_FULL_REFRESH_SQL,

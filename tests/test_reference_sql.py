@@ -47,6 +47,8 @@ JOBS = {
     "redelivered_extracts": aviation.redelivered_extracts,
     "late_flight_rows": aviation.late_flight_rows,
     "unmatched_airport_codes": aviation.unmatched_airport_codes,
+    "airport_pair_balance": aviation.airport_pair_balance,
+    "monthly_partition_refresh": aviation.monthly_partition_refresh,
     "domestic_share_by_airport": aviation.domestic_share_by_airport,
     "international_movements_by_foreign_end": aviation.international_movements_by_foreign_end,
     "car_rentals_load": rentals.car_rentals_load,
