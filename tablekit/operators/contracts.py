@@ -50,20 +50,10 @@ def conform(df: DataFrame, contract: Contract, carry: Sequence[str] = ()) -> Dat
     return df.select(*[f.expression(types.get(f.source)) for f in contract], *[column(c) for c in carry])
 
 
-def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Keep the listed columns, renamed, in the mapping's order."""
-    return df.select(*[column(src).alias(dst) for src, dst in mapping.items()])
-
-
 def align(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Put columns in table order; anything not named is dropped."""
     return df.select(*[column(n) for n in names])
 
 
-def fill(df: DataFrame, defaults: dict[str, Any]) -> DataFrame:
-    """Per-column replacement of NULL (and NaN in floating columns)."""
-    return df.fillna(defaults)
-
-
 def output_names(contract: Contract) -> list[str]:
     return [f.name for f in contract]

@@ -4,30 +4,17 @@
   standard deviation 0.01 a 5% relative error is a five-sigma event.
 * ``approx_quantiles`` -- Greenwald-Khanna style summary (``percentile_approx``);
   the rank error is at most n / accuracy and every answer is a value of the group.
-* ``heavy_hitters``    -- mergeable Misra-Gries frequent-items summary.  Each task
-  keeps at most k counters for its rows; the per-task summaries are then added up.
-  A counter under-counts by at most (rows of that task) / (k + 1), so the merged
-  count of any item is at most N / (k + 1) below its true count.
+* ``heavy_hitters``    -- frequent-items sketch (``approx_top_k``), built per task and merged.
 """
 
 from __future__ import annotations
 
 import math
-import posixpath
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.session import checkpoint_root, fresh_path
-
-# Python functions of this module run inside tasks; ship them by value so executors
-# need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_distinct(col: str, rsd: float = 0.01) -> Column:
     """Estimated number of distinct non-NULL values, as double (0 when there are none)."""
@@ -39,64 +26,17 @@ def approx_quantiles(col: str, probabilities: Sequence[float], accuracy: int = 1
     return F.percentile_approx(col, list(probabilities), accuracy)
 
 
-def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep what stays positive."""
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="mergesort")
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def _summarise(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = counts.add(batch["item"].dropna().value_counts(), fill_value=0).astype("int64")
-            counts = _reduce_counters(counts, k)
-        yield pd.DataFrame(
-            {
-                "item": counts.index.astype(object),
-                "count": counts.to_numpy(dtype="int64"),
-                "rows": pd.Series([0] * len(counts), dtype="int64"),
-            }
-        )
-        # The task's row count travels as one extra row without an item.
-        yield pd.DataFrame({"item": [None], "count": [0], "rows": [rows]}).astype({"count": "int64", "rows": "int64"})
-
-    return run
-
-
-def frequent_items_summary(df: DataFrame, col: str, k: int) -> DataFrame:
-    """Per-task Misra-Gries summaries of ``col`` (at most k rows per task), added up per item.
-
-    The row with a NULL item carries the total number of input rows.
-    """
-    items = df.select(F.col(col).cast("string").alias("item"))
-    partial = items.mapInPandas(_summarise(k), "item string, count long, rows long")
-    return partial.groupBy("item").agg(F.sum("count").alias("lower_bound"), F.sum("rows").alias("rows"))
-
-
-def heavy_hitters(df: DataFrame, col: str, share: float, counters: int | None = None) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, share: float) -> DataFrame:
     """Values of ``col`` occurring on more than ``share`` of all rows.
 
-    Guarantees, with N rows and delta = N / (k + 1) <= share * N / 4:
-    every value above ``share * N`` is returned, no value below ``share * N / 2`` is,
-    and ``estimate`` is within delta / 2 of the true count.
+    Guarantees, with N rows: every value above ``share * N`` is returned, no value below
+    ``share * N / 2`` is, and ``estimate`` is within ``share * N / 4`` of the true count.
+    NULL is no value, but its rows count towards N.
     """
-    k = counters or math.ceil(4 / share)
-    # One pass over the data; the summary (at most k rows per task) is written to the
-    # checkpoint folder so that the total and the filter below do not read the data again.
-    spark = df.sparkSession
-    path = fresh_path(posixpath.join(checkpoint_root(spark), "summaries"), "frequent-items")
-    frequent_items_summary(df, col, k).write.parquet(path)
-    summary = spark.read.parquet(path)
-    total = summary.where(F.col("item").isNull()).first()
-    total = int(total["rows"]) if total is not None and total["rows"] is not None else 0
-    delta = total / (k + 1)
-    return summary.where(F.col("item").isNotNull() & (F.col("lower_bound") >= F.lit(share * total - delta))).select(
-        "item", (F.col("lower_bound") + F.lit(delta / 2)).cast("double").alias("estimate")
+    # A sketch of m counters is off by at most 3.5 * N / m.
+    counters = max(10_000, math.ceil(20 / share))
+    top = F.expr(f"approx_top_k(cast(`{col}` AS string), {math.ceil(2 / share)}, {counters})")
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("n")).select("n", F.inline("top"))
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("n"))).select(
+        "item", F.col("count").cast("double").alias("estimate")
     )

@@ -235,7 +235,7 @@ def approx_passenger_quantiles_by_airline(flights: DataFrame) -> DataFrame:
 
 
 def approx_heavy_aircraft(flights: DataFrame, share: float = 0.01) -> DataFrame:
-    """Aircraft types above ``share`` of all movements, from a mergeable frequent-items summary."""
+    """Aircraft types above ``share`` of all movements, from a frequent-items sketch."""
     return heavy_hitters(flights, "aeronave", share).select(
         F.col("item").alias("aeronave"), F.col("estimate").alias("cuenta_aprox")
     )

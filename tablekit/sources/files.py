@@ -119,8 +119,3 @@ def export_report(df: DataFrame, path: str) -> None:
 def run_sql(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
     """Run SQL over DataFrames passed by name (``{name}`` placeholders in the text)."""
     return spark.sql(text, **tables)
-
-
-def with_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
-    """Add the name of the file each row was read from."""
-    return df.withColumn(name, F.col("_metadata.file_name"))

@@ -135,6 +135,17 @@ def test_jdbc_round_trip(spark, sf001):
     assert _bag(back) == _bag(numbered)
 
 
+@pytest.mark.parametrize("kind", ["date", "timestamp"])
+def test_jdbc_ranges_over_time_read_every_row_once(spark, kind):
+    url = f"jdbc:derby:memory:probe_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    days = spark.range(40).selectExpr("id", f"CAST(IF(id % 7 = 0, NULL, date_add(DATE'2022-01-01', CAST(id AS int))) AS {kind}) AS day")
+    write_jdbc(days, url, "days", properties=props)
+    back = read_jdbc(spark, url, "days", partition_column='"day"', num_partitions=4, properties=props)
+    assert back.rdd.getNumPartitions() == 4
+    assert _bag(back) == _bag(days)
+
+
 def test_typed_listing_scan_round_trip(spark, sf001):
     from tablekit.jobs import rentals as rental_jobs
 
