@@ -10,6 +10,9 @@
    cost.  A Fenwick tree over positions finds the best predecessor of a match.
 4. Chains are extended and aligned on the words themselves, which gives the borders of the
    passage and the share of its words that agree.
+5. A passage can share its beginning with one of its two partners and its end with the
+   other, and be too short in either.  Stretches of shared seeds that no passage covers so
+   far are compared once more, by whole runs of the least length.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.words import SHINGLE_WORDS, mix, shingle_hashes, word_hashes
@@ -200,14 +203,99 @@ def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ).astype({"left": "int64", "right": "int64"})
 
 
+def _uncovered(held: DataFrame, passages: DataFrame) -> DataFrame:
+    """Shared seeds that do not lie inside a passage, as ``doc_id``, ``at`` and ``seed``."""
+    covers = passages.select("doc_id", F.col("start_word").alias("at"), F.col("end_word").alias("until")).unionByName(
+        passages.select(F.col("other_id").alias("doc_id"), F.col("other_start").alias("at"), F.col("other_end").alias("until"))
+    )
+    so_far = Window.partitionBy("doc_id").orderBy("at", F.asc_nulls_first("seed")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        held.select("doc_id", "at", "seed")
+        .unionByName(covers, allowMissingColumns=True)
+        .withColumn("until", F.max("until").over(so_far))
+        .where(F.col("seed").isNotNull() & (F.coalesce("until", F.lit(0)) < F.col("at") + SHINGLE_WORDS))
+        .drop("until")
+    )
+
+
+def _stretches(rows: DataFrame, min_words: int) -> DataFrame:
+    """Seeds close enough to lie in one shared run of ``min_words`` words, with the ``start``
+    and ``end`` between which all such runs of their stretch lie."""
+    order = Window.partitionBy("doc_id").orderBy("at")
+    stretch = Window.partitionBy("doc_id", "stretch")
+    begins = F.coalesce((F.col("at") - F.lag("at").over(order) > WINDOW).cast("int"), F.lit(0))
+    return (
+        rows.withColumn("begins", begins)
+        .withColumn("stretch", F.sum("begins").over(order))
+        .withColumn("start", F.greatest(F.min("at").over(stretch) - (WINDOW - 1), F.lit(0)))
+        .withColumn("end", F.max("at").over(stretch) + SHINGLE_WORDS + WINDOW - 1)
+        .where(F.col("end") - F.col("start") >= min_words)
+        .drop("begins", "stretch")
+    )
+
+
+def _runs(min_words: int):
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
+                words = word_hashes(text)
+                for span in spans:
+                    part = words[span["start"] : span["end"]]
+                    if len(part) >= min_words:
+                        runs = shingle_hashes(part, min_words).view(np.int64)
+                        yield pd.DataFrame({"doc_id": doc_id, "at": span["start"] + np.arange(len(runs)), "run": runs})
+
+    return rows
+
+
+def _exact_passages(texts: DataFrame, held: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
+    """Passages shared word for word in stretches that ``passages`` leave uncovered."""
+    left = stored(_stretches(_uncovered(held, passages), min_words), "passages")
+    holders = held.join(small_side(left.select("seed").distinct()), "seed", "left_semi").select("doc_id", "at")
+    spans = (
+        _stretches(holders, min_words)
+        .select("doc_id", "start", "end")
+        .distinct()
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    )
+    runs = stored(
+        texts.join(small_side(spans), "doc_id").select("doc_id", "text", "spans").mapInPandas(_runs(min_words), "doc_id long, at long, run long"),
+        "passages",
+    )
+    place = F.struct("doc_id", "at")
+    ends = runs.groupBy("run").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.doc_id < high.doc_id")
+    other = F.when(F.col("doc_id") == F.col("low.doc_id"), F.col("high")).otherwise(F.col("low"))
+    matches = runs.join(ends, "run").select("doc_id", "at", other["doc_id"].alias("other_id"), (other["at"] - F.col("at")).alias("shift")).distinct()
+    diagonal = ["doc_id", "other_id", "shift"]
+    found = (
+        matches.withColumn("begin", F.col("at") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("at")))
+        .groupBy(*diagonal, "begin")
+        .agg(F.min("at").alias("start_word"), (F.max("at") + min_words).alias("end_word"))
+    )
+    gaps = left.select(F.col("doc_id").alias("gap_id"), "start", "end").distinct()
+    common = F.least("end_word", "end") - F.greatest("start_word", "start")
+    return found.join(gaps, (F.col("doc_id") == F.col("gap_id")) & (common >= min_words), "left_semi").select(
+        "doc_id",
+        "start_word",
+        "end_word",
+        "other_id",
+        (F.col("start_word") + F.col("shift")).alias("other_start"),
+        (F.col("end_word") + F.col("shift")).alias("other_end"),
+        F.lit(1.0).alias("identity"),
+    )
+
+
 def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY) -> DataFrame:
     """Passages of at least ``min_words`` words that a document shares with another one.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored, and so are rows
     with a null id or text.  Returns one row per passage and partner: ``doc_id``,
     ``start_word`` and ``end_word`` (from 0, end exclusive), ``other_id``, ``other_start`` and
-    ``other_end`` in that document, and ``identity``, the share of words that agree.  A
-    document with a shared passage has a row or is the partner in one.
+    ``other_end`` in that document, and ``identity``, the share of words that agree.  Every
+    run of ``min_words`` words that a document shares word for word with another one overlaps
+    such a passage, of which the document is one side.  Only stretches that repeat a single
+    word may go unreported beside other passages of their document.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     rows = stored(texts.mapInPandas(_seed_rows(min_words), "doc_id long, at long, seed long"), "passages")
@@ -243,7 +331,7 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_identi
     one, two = slices.where("side = 0").drop("side"), slices.where("side = 1").drop("side")
     two = two.select("link", *[F.col(c).alias(f"{c}_1") for c in ("lead", "tail", "words")])
     aligned = one.join(two, "link").mapInPandas(_aligned, "link long, left long, right long, identity double")
-    return (
+    passages = stored(
         chains.join(aligned, "link")
         .select(
             "doc_id",
@@ -254,5 +342,7 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_identi
             (F.col("other_end") + F.col("right")).alias("other_end"),
             "identity",
         )
-        .where((F.col("end_word") - F.col("start_word") >= min_words) & (F.col("identity") >= min_identity))
+        .where((F.col("end_word") - F.col("start_word") >= min_words) & (F.col("identity") >= min_identity)),
+        "passages",
     )
+    return passages.unionByName(_exact_passages(texts, held, passages, min_words))

@@ -154,6 +154,18 @@ def test_passages_are_found_with_edits(documents, nothing):
     assert fuzzy_passages.shared_passages(nothing).count() == 0
 
 
+def test_passage_is_found_when_its_halves_have_other_partners(spark):
+    """The first and last documents share one half each, the two between them the whole."""
+    passage = prose(60, 64)
+    parts = [passage[:34], passage[30:], passage, passage, passage[30:], passage[:34]]
+    rows = [(i, " ".join(prose(61 + i, 30) + part + prose(71 + i, 30))) for i, part in enumerate(parts)]
+    got = fuzzy_passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"], r["start_word"], r["end_word"], r["other_start"], r["identity"]) for r in got} == {
+        (2, 3, 30, 94, 30, 1.0),
+        (3, 2, 30, 94, 30, 1.0),
+    }
+
+
 def test_bit_parallel_distance():
     rng = random.Random(4)
     for _ in range(60):
