@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablekit.jobs import common
 from tablekit.plans import deliveries as plan
 from tablekit.plans.flight_pairs import pair_reports
+from tablekit.plans.passenger_forecast import forecast_passengers
 from tablekit.sources.deliveries import LINE_COLUMNS, one_per_file, read_delivered_files
 from tablekit.sources.files import read_table
 
@@ -63,3 +64,12 @@ def reconstructed_flights(spark: SparkSession, source_dir: str, delivered: str |
     """Whole flights from the take-off and landing reports of the delivered extracts."""
     lines = _lines(spark, source_dir, EXTRACT_LINES, delivered)
     return pair_reports(plan.delivered_flights(lines, one_per_file(plan.extract_deliveries(lines))))
+
+
+def airline_passenger_forecast(
+    spark: SparkSession, source_dir: str, root: str | None = None, delivered: str | None = None
+) -> DataFrame:
+    """Each airline's expected passengers for the next three months and, as a check, the last three."""
+    lines = _lines(spark, source_dir, EXTRACT_LINES, delivered)
+    flights = plan.delivered_flights(lines, one_per_file(plan.extract_deliveries(lines)))
+    return forecast_passengers(flights, common.output_root(spark, root))

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.jobs import common
-from tablekit.plans import modeling
+from tablekit.plans import listing_places, modeling
 from tablekit.plans import rentals as plan
 from tablekit.plans.loads import RENTALS_TABLE, load_car_rentals
 from tablekit.sources.files import export_report, read_delimited
@@ -118,3 +118,8 @@ def typed_listing_scan(spark: SparkSession, source_dir: str, root: str | None =
 
 def host_concentration_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.host_concentration_by_state(_rentals(spark, source_dir))
+
+
+def listing_location_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings by the state they name and the state whose shape they lie in."""
+    return listing_places.listing_location_check(common.car_listings(spark, source_dir), common.us_states(spark, source_dir))
