@@ -3,8 +3,8 @@
 Pages of one host share a layout.  Their element trees are merged: elements with the same
 path of tags and classes are one node of the host's style tree.  A node matters as far as
 pages differ in it, measured by the entropy of its child tags (presentation) and of its
-text (content) over the host's pages.  Branches that look the same on nearly every page are
-removed, along with elements that HTML or their class declares to be something other than
+text (content) over the host's pages.  Copies of a page count once, as they say nothing about
+the layout.  Branches that look the same on nearly every page are removed, along with elements that HTML or their class declares to be something other than
 the article: navigation, headers and footers of the page, side matter, forms, comments.
 
 The tree is kept as counts per (host, path, variant), so a host with a third of all pages
@@ -53,9 +53,12 @@ BLOCKS_CLOSE_P = frozenset(
     " main menu nav ol p pre section table ul".split()
 )
 ENDS_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Elements that hold the article itself; they never count as layout.
+BODY_TAGS = frozenset("html body main article".split())
+BODY_ROLES = frozenset("main article".split())
 SCOPES = frozenset("ul ol dl table select article section div body".split())
 
-PAGE = "page_id long, url string, host string, row long, nodes array<struct<path:long,presentation:long,content:long>>, blocks array<struct<text:string,paths:array<long>>>"
+PAGE = "page_id long, url string, host string, row long, copy long, nodes array<struct<path:long,presentation:long,content:long>>, blocks array<struct<text:string,paths:array<long>>>"
 
 
 def _hash(text: str) -> int:
@@ -63,10 +66,10 @@ def _hash(text: str) -> int:
 
 
 class _Node:
-    __slots__ = ("tag", "path", "side", "article", "children", "content")
+    __slots__ = ("tag", "path", "side", "article", "layout", "children", "content")
 
-    def __init__(self, tag: str, path: str, side: bool, article: bool):
-        self.tag, self.path, self.side, self.article = tag, path, side, article
+    def __init__(self, tag: str, path: str, side: bool, article: bool, layout: bool):
+        self.tag, self.path, self.side, self.article, self.layout = tag, path, side, article, layout
         self.children: list[str] = []
         self.content = xxhash.xxh3_64()
 
@@ -76,7 +79,7 @@ class PageParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Node("", "", False, False)]
+        self.open = [_Node("", "", False, False, False)]
         self.blocks: list[tuple[str, bool, tuple[str, ...]]] = []  # text, in an article, paths
         self.nodes: dict[str, tuple[list, list]] = {}
         self.pending: list[str] = []
@@ -89,7 +92,7 @@ class PageParser(HTMLParser):
             for node in self.open:
                 node.content.update(text)
             if not top.side:
-                self.blocks.append((text, top.article, tuple(n.path for n in self.open[1:] if n.tag not in INLINE)))
+                self.blocks.append((text, top.article, tuple(n.path for n in self.open if n.layout)))
 
     def _close(self, node: _Node) -> None:
         seen = self.nodes.setdefault(node.path, ([], []))
@@ -125,9 +128,10 @@ class PageParser(HTMLParser):
             or "hidden" in given
             or (tag not in ("html", "body", "main") and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", label)))
         )
-        article = above.article or tag in ("article", "main") or given.get("role", "").lower() in ("article", "main")
+        body = tag in BODY_TAGS or given.get("role", "").lower() in BODY_ROLES
+        article = above.article or (body and tag not in ("html", "body"))
         classes = ".".join(sorted(given.get("class", "").split()))
-        self.open.append(_Node(tag, f"{above.path}>{tag}.{classes}", side, article))
+        self.open.append(_Node(tag, f"{above.path}>{tag}.{classes}", side, article, not body and tag not in INLINE))
 
     def _end(self, tag: str, stop: frozenset | set = frozenset()) -> None:
         for n in range(len(self.open) - 1, 0, -1):
@@ -165,12 +169,13 @@ def read_page(html: str) -> PageParser:
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     first_row = TaskContext.get().partitionId() << 33
     for batch in batches:
-        nodes, blocks = [], []
+        nodes, blocks, copies = [], [], []
         for html in batch["html"]:
             page = read_page(html or "")
             main = any(article for _, article, _ in page.blocks)
             kept = [(text, paths) for text, article, paths in page.blocks if article or not main]
             blocks.append([{"text": text, "paths": [_hash(p) for p in paths]} for text, paths in kept])
+            copies.append(_hash("\n".join(text for text, _ in kept)))
             nodes.append(
                 [
                     {"path": _hash(p), "presentation": _hash("|".join(page.nodes[p][0])), "content": _hash("|".join(page.nodes[p][1]))}
@@ -179,7 +184,7 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
         rows = range(first_row, first_row + len(batch))
         first_row += len(batch)
-        yield batch.drop(columns="html").assign(row=rows, nodes=nodes, blocks=blocks).astype({"page_id": "Int64"})
+        yield batch.drop(columns="html").assign(row=rows, copy=copies, nodes=nodes, blocks=blocks).astype({"page_id": "Int64"})
 
 
 def _entropy(nodes: DataFrame, kind: str) -> DataFrame:
@@ -196,8 +201,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importan
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  A null html
     is an empty page; pages without a readable host form one site.  A page with an
     ``article`` or ``main`` element has its text there, another page in its body.  A branch
-    is removed when at least ``min_pages`` pages of the host have it and its importance is
-    under ``min_importance``.  Character references are decoded, white space within a block
+    is removed when at least ``min_pages`` pages of the host with different texts have it and
+    its importance is under ``min_importance``.  Character references are decoded, white space within a block
     is one space, blocks are joined by a line feed.  Returns one row per input row:
     ``page_id``, ``url``, ``text`` (empty if nothing is left) and ``n_chars``.
     """
@@ -206,7 +211,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importan
         pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), "html").mapInPandas(_read, PAGE),
         "site-style",
     )
-    nodes = read.select("host", F.explode("nodes").alias("node")).select("host", "node.*")
+    different = read.groupBy("host", "copy").agg(F.min("row").alias("row")).select("row")
+    nodes = read.join(small_side(different), "row", "left_semi").select("host", F.explode("nodes").alias("node")).select("host", "node.*")
     importance = CONTENT_WEIGHT * F.col("content") + (1 - CONTENT_WEIGHT) * F.col("presentation")
     noise = (
         _entropy(nodes, "content").join(_entropy(nodes, "presentation"), ["host", "path"])

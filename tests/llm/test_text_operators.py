@@ -298,6 +298,15 @@ def test_main_text_of_pages(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def test_copies_of_a_page_are_no_layout(spark):
+    page = "<html><body><div class=top>{0}</div><article><h1>Title {1}</h1><p>text {1}</p><div class=note>same note</div></article></body></html>"
+    rows = [(i, "https://few.example/a", page.format("x", 0)) for i in range(12)]
+    rows += [(100 + i, "https://many.example/a", page.format("x", max(0, i - 280))) for i in range(300)]
+    got = {r["page_id"]: r["text"] for r in site_style.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in range(12)} == {"Title 0\ntext 0\nsame note"}
+    assert all(got[100 + i] == "Title {0}\ntext {0}".format(max(0, i - 280)) for i in range(300))
+
+
 def test_urls_are_judged_as_of_their_fetch(spark):
     at = lambda day: F.to_timestamp(F.lit(day))
     entries = spark.createDataFrame(
