@@ -4,8 +4,8 @@ Pages of one host share a layout.  Their element trees are merged: elements with
 path of tags and classes are one node of the host's style tree.  A node matters as far as
 pages differ in it, measured by the entropy of its child tags (presentation) and of its
 text (content) over the host's pages.  Copies of a page count once, as they say nothing about
-the layout.  Branches that look the same on nearly every page are removed, along with elements that HTML or their class declares to be something other than
-the article: navigation, headers and footers of the page, side matter, forms, comments.
+the layout.  Branches that look the same on nearly every page are removed, along with elements that HTML or a whole class name or id declares to be something
+other than the article: navigation, headers and footers of the page, side matter, forms, comments.
 
 The tree is kept as counts per (host, path, variant), so a host with a third of all pages
 is summed up before its rows meet.
@@ -40,12 +40,22 @@ SIDE_TAGS = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe object svg dialog menu".split()
 )
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-# Words in a class or id that mark side matter.
-SIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising adbox banner sponsor sponsored promo nav navbar navigation menu"
-    " breadcrumb breadcrumbs sidebar footer masthead topbar toolbar cookie cookies consent gdpr notice notices popup modal"
-    " newsletter subscribe signup login share sharing social related recommended comment comments disqus respond replies"
-    " pagination pager widget skip".split()
+# Whole names in a class or id that mark side matter.  Names that an article may carry too,
+# such as notice, menu or related, are left to the style tree.
+SIDE_NAMES = frozenset(
+    "ad ads adbox ad-box ad-slot ad-unit ad-container ad-wrapper advert adverts advertisement advertisements advertising"
+    " adsbygoogle sponsor sponsors sponsored nav navbar navigation nav-bar nav-menu nav-links main-nav main-menu site-nav"
+    " site-navigation main-navigation post-navigation breadcrumb breadcrumbs sidebar side-bar left-sidebar right-sidebar"
+    " sidebar-left sidebar-right widget-area footer site-footer page-footer site-header page-header masthead topbar top-bar"
+    " toolbar cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice gdpr popup modal newsletter"
+    " newsletter-signup newsletter-form signup subscribe share share-bar share-buttons share-links sharing sharedaddy"
+    " social-share social-links social-icons social-media pagination pager skip-link skip-to-content".split()
+)
+# The same for what readers add and for hints to other pages; articles in these are not the page's own.
+FOREIGN_NAMES = frozenset(
+    "comment comments comment-list comments-list commentlist comments-area comments-section comment-form comment-respond"
+    " post-comments disqus disqus-thread respond replies related-posts related-articles related-links related-content"
+    " related-stories recommended recommendations".split()
 )
 # An opening tag of these ends an open paragraph.
 BLOCKS_CLOSE_P = frozenset(
@@ -66,10 +76,18 @@ def _hash(text: str) -> int:
 
 
 class _Node:
-    __slots__ = ("tag", "path", "side", "article", "layout", "children", "content")
+    """An open element.
+
+    ``side`` is 0 for text of the page, 1 inside an element whose name marks side matter, 2
+    inside one that is side matter in any case; ``article`` is 1 inside the main element and 2
+    inside an article; ``wrapped`` tells that either stands in an element whose name marks
+    side matter.
+    """
+
+    __slots__ = ("tag", "path", "side", "article", "wrapped", "layout", "children", "content")
 
-    def __init__(self, tag: str, path: str, side: bool, article: bool, layout: bool):
-        self.tag, self.path, self.side, self.article, self.layout = tag, path, side, article, layout
+    def __init__(self, tag: str, path: str, side: int, article: int, wrapped: bool, layout: bool):
+        self.tag, self.path, self.side, self.article, self.wrapped, self.layout = tag, path, side, article, wrapped, layout
         self.children: list[str] = []
         self.content = xxhash.xxh3_64()
 
@@ -79,8 +97,8 @@ class PageParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Node("", "", False, False, False)]
-        self.blocks: list[tuple[str, bool, tuple[str, ...]]] = []  # text, in an article, paths
+        self.open = [_Node("", "", 0, 0, False, False)]
+        self.blocks: list[tuple[str, int, bool, tuple[str, ...]]] = []  # text, article, wrapped, paths
         self.nodes: dict[str, tuple[list, list]] = {}
         self.pending: list[str] = []
 
@@ -92,7 +110,7 @@ class PageParser(HTMLParser):
             for node in self.open:
                 node.content.update(text)
             if not top.side:
-                self.blocks.append((text, top.article, tuple(n.path for n in self.open if n.layout)))
+                self.blocks.append((text, top.article, top.wrapped, tuple(n.path for n in self.open if n.layout)))
 
     def _close(self, node: _Node) -> None:
         seen = self.nodes.setdefault(node.path, ([], []))
@@ -118,20 +136,24 @@ class PageParser(HTMLParser):
         if tag in VOID:
             return
         above, given = self.open[-1], {k: v or "" for k, v in attrs}
-        label = f"{given.get('class', '')} {given.get('id', '')}".lower()
+        role = given.get("role", "").lower()
+        names = {re.sub(r"[-\d]+$", "", n.replace("_", "-")) for n in f"{given.get('class', '')} {given.get('id', '')}".lower().split()}
         above.children.append(tag)
-        side = (
-            above.side
-            or tag in SIDE_TAGS
-            or (tag == "header" and not above.article)
-            or given.get("role", "").lower() in SIDE_ROLES
-            or "hidden" in given
-            or (tag not in ("html", "body", "main") and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", label)))
-        )
-        body = tag in BODY_TAGS or given.get("role", "").lower() in BODY_ROLES
-        article = above.article or (body and tag not in ("html", "body"))
+        body = tag in BODY_TAGS or role in BODY_ROLES
+        kind = 2 if "article" in (tag, role) else 1 if "main" in (tag, role) else 0
+        side, article, wrapped = above.side, above.article, above.wrapped
+        if tag in SIDE_TAGS or (tag == "header" and not article) or role in SIDE_ROLES or "hidden" in given:
+            side = 2
+        elif kind > article and side < 2:
+            side, article, wrapped = 0, kind, wrapped or side == 1
+        elif tag in ("html", "body"):
+            pass
+        elif not FOREIGN_NAMES.isdisjoint(names):
+            side = 2
+        elif not SIDE_NAMES.isdisjoint(names):
+            side = max(side, 1)
         classes = ".".join(sorted(given.get("class", "").split()))
-        self.open.append(_Node(tag, f"{above.path}>{tag}.{classes}", side, article, not body and tag not in INLINE))
+        self.open.append(_Node(tag, f"{above.path}>{tag}.{classes}", side, article, wrapped, not body and tag not in INLINE))
 
     def _end(self, tag: str, stop: frozenset | set = frozenset()) -> None:
         for n in range(len(self.open) - 1, 0, -1):
@@ -166,14 +188,26 @@ def read_page(html: str) -> PageParser:
     return parser
 
 
+def main_blocks(page: PageParser) -> list[tuple[str, tuple[str, ...]]]:
+    """Texts and paths of the page's articles, or of its body if it has none.
+
+    Where the only articles stand in an element named like side matter, that name may be one
+    of the whole layout; they are taken if they hold more text than the rest.
+    """
+    inner = [(text, paths) for text, article, wrapped, paths in page.blocks if wrapped]
+    outer = [(text, article, paths) for text, article, wrapped, paths in page.blocks if not wrapped]
+    most = max((article for _, article, _ in outer), default=0)
+    rest = [(text, paths) for text, article, paths in outer if article or not most]
+    return rest if most == 2 else max(rest, inner, key=lambda part: sum(len(text) for text, _ in part))
+
+
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     first_row = TaskContext.get().partitionId() << 33
     for batch in batches:
         nodes, blocks, copies = [], [], []
         for html in batch["html"]:
             page = read_page(html or "")
-            main = any(article for _, article, _ in page.blocks)
-            kept = [(text, paths) for text, article, paths in page.blocks if article or not main]
+            kept = main_blocks(page)
             blocks.append([{"text": text, "paths": [_hash(p) for p in paths]} for text, paths in kept])
             copies.append(_hash("\n".join(text for text, _ in kept)))
             nodes.append(

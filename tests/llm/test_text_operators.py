@@ -298,6 +298,18 @@ def test_main_text_of_pages(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def test_names_that_only_contain_a_side_word_keep_their_text():
+    def text(html):
+        return [text for text, _ in site_style.main_blocks(site_style.read_page(html))]
+
+    assert text('<article class="post category-social"><section id="related-work">a<div class="ad_1">x</div></section></article>') == ["a"]
+    assert text('<div class="content no-sidebar"><p>a</p></div><div class="sidebar"><p>x</p></div>') == ["a"]
+    assert text('<div class="sidebar"><article class="sponsored">long text<div class="share">x</div></article></div><p>x</p>') == ["long text"]
+    assert text('<main><h1>t</h1><article class="post sponsored">a</article></main><div class="nav">x</div>') == ["t", "a"]
+    assert text('<div class="post"><p>long text</p></div><div class="sidebar"><article>x</article></div>') == ["long text"]
+    assert text('<p>a</p><ol class="comment-list"><li><article class="comment-body">a longer comment</article></li></ol>') == ["a"]
+
+
 def test_copies_of_a_page_are_no_layout(spark):
     page = "<html><body><div class=top>{0}</div><article><h1>Title {1}</h1><p>text {1}</p><div class=note>same note</div></article></body></html>"
     rows = [(i, "https://few.example/a", page.format("x", 0)) for i in range(12)]
