@@ -20,17 +20,55 @@ from pyspark.sql import functions as F
 # Phrases that name a licence wherever their words stand in a row.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-# (label, template).  Wording of public licences and of their usual notices.
+MIT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+{{1}} The above copyright notice and this permission notice [[(including the next paragraph)]] shall be included in all
+copies or substantial portions of the Software.
+{{1}} THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND [[NONINFRINGEMENT]] [[NON-INFRINGEMENT]]. IN NO EVENT
+SHALL {{20}} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE
+"""
+ISC = """
+Permission to use, copy, modify, and[[/or]] distribute this software [[and its documentation]] for any purpose with or
+without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND {{20}} [[DISCLAIMS]] [[DISCLAIM]] ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL {{20}} BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE
+"""
+# With two, three or four clauses.
+BSD = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:
+{{1}} Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+{{1}} Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+[[{{1}} All advertising materials mentioning features or use of this software must display the following
+[[acknowledgement]] [[acknowledgment]]: This product includes software developed by {{20}}]]
+[[{{1}} Neither the [[name]] [[names]] [[of]] {{20}} nor the names of [[its]] [[their]] [[the]] [[other]] contributors may be used
+to endorse or promote products derived from this software without specific prior written permission.]]
+[[{{1}} The [[name]] [[names]] of {{20}} may not be used to endorse or promote products derived from this software without
+specific prior written permission.]]
+THIS SOFTWARE IS PROVIDED BY {{20}} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {{20}} BE LIABLE FOR ANY
+DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE
+USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE
+"""
+
+# (label, template).  Whole texts of public licences, and their usual short notices.
 TEMPLATES = [
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-            " associated documentation files (the \"Software\"), to deal in the Software without restriction, including"
-            " without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"
-            " copies of the Software"),
+    ("mit", MIT),
     ("mit", "[[Copyright {{12}}]] [[released]] [[licensed]] under the [[terms of the]] MIT license"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
-            " hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
-            " that the following conditions are met"),
+    ("isc", ISC),
+    ("bsd", BSD),
     ("bsd", "licensed under the [[terms of the]] [[{{1}} clause]] BSD license"),
     ("apache-2", "licensed under the Apache license [[version]] 2 [[0]]"),
     ("gpl-3", "under the [[terms of the]] GNU General Public License [[as published by the Free Software Foundation]]"

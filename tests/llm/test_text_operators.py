@@ -259,6 +259,22 @@ def test_license_templates(spark, nothing):
     assert got[-1]["n_words"] == 0 and license_templates.scan_licenses(nothing).count() == 0
 
 
+def test_whole_license_texts_are_compared_to_their_end():
+    def labels(text):
+        found = license_templates.words_of(text)
+        return {label for label, t in license_templates.TEMPLATES if license_templates.compile_template(t).found_in(found)}
+
+    def plain(template, name="the authors"):
+        return re.sub(r"\[\[[^\[\]]*\]\]", "", re.sub(r"\{\{20\}\}", name, template).replace("{{1}}", "*"))
+
+    mit, bsd = plain(license_templates.MIT), plain(plain(license_templates.BSD))
+    assert (labels(mit), labels(bsd), labels(plain(license_templates.ISC))) == ({"mit"}, {"bsd"}, {"isc"})
+    further = "The Software shall be used for Good, not Evil. "
+    assert labels(mit.replace("THE SOFTWARE IS", further + "THE SOFTWARE IS")) == set()
+    assert labels(bsd.replace("THIS SOFTWARE IS", "3. Redistributions must name their source. THIS SOFTWARE IS")) == set()
+    assert labels(mit[:500]) == set()
+
+
 def test_template_markup():
     automaton = license_templates.compile_template("a [[b [[c]]]] d {{2}} e")
     accepted = ["a d e", "a b d e", "a b c d x e", "x a b d x y e"]
