@@ -8,8 +8,9 @@
    two million links, not all pairs.
 3. The matches of two documents are chained: in order in both, each match scores, gaps
    cost.  A Fenwick tree over positions finds the best predecessor of a match.
-4. Chains are extended and aligned on the words themselves, which gives the borders of the
-   passage and the share of its words that agree.
+4. Chains are extended on the words themselves, past edits, to the ends that score best.
+   That gives the borders of the passage and the share of its words that agree; only then
+   is it judged by its length.
 5. A passage can share its beginning with one of its two partners and its end with the
    other, and be too short in either.  Stretches of shared seeds that no passage covers so
    far are compared once more, by whole runs of the least length.
@@ -104,6 +105,8 @@ def chain(ours: np.ndarray, theirs: np.ndarray, gap_cost: float = GAP_COST) -> l
             rank += rank & -rank
     used, found = [False] * len(ours), []
     for end in sorted(range(len(ours)), key=scores.__getitem__, reverse=True):
+        if used[end]:
+            continue
         i = first = end
         while i >= 0 and not used[i]:
             if max(ours[first] - ours[i], theirs[first] - theirs[i]) > MAX_GAP:
@@ -115,7 +118,7 @@ def chain(ours: np.ndarray, theirs: np.ndarray, gap_cost: float = GAP_COST) -> l
 
 
 def _chains(min_words: int):
-    least = min_words - 2 * (WINDOW + SHINGLE_WORDS - 1)
+    least = min_words - 2 * MARGIN
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows come sorted by document pair; a pair may go on in the next batch."""
@@ -163,22 +166,31 @@ def distance(a: np.ndarray, b: np.ndarray) -> int:
     return score
 
 
-def align(ours: np.ndarray, theirs: np.ndarray, lead: tuple[int, int], tail: tuple[int, int]) -> tuple[int, int, float]:
-    """Words by which a passage goes on to the left and right of its chain, and its identity.
+def _padded(parts: list[np.ndarray], filler: int) -> np.ndarray:
+    out = np.full((len(parts), max(map(len, parts), default=0)), filler, np.int64)
+    for row, part in zip(out, parts):
+        row[: len(part)] = part
+    return out
 
-    ``lead`` and ``tail`` say how many words of the two slices lie before and after the chain.
-    """
 
-    def agreeing(a: np.ndarray, b: np.ndarray) -> int:
-        n = min(len(a), len(b))
-        differs = np.flatnonzero(a[:n] != b[:n])
-        return int(differs[0]) if len(differs) else n
+def extensions(ours: list[np.ndarray], theirs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How many words of each pair of texts belong together from their beginning on.
 
-    left = agreeing(ours[: lead[0]][::-1], theirs[: lead[1]][::-1])
-    right = agreeing(ours[len(ours) - tail[0] :], theirs[len(theirs) - tail[1] :])
-    a = ours[lead[0] - left : len(ours) - tail[0] + right]
-    b = theirs[lead[1] - left : len(theirs) - tail[1] + right]
-    return left, right, 1 - distance(a, b) / max(len(a), len(b))
+    An agreeing word scores 1, and one inserted, deleted or replaced costs 1.  The ends with
+    the best score count, the nearest of equal ones.
+    """
+    a, b = _padded(ours, -1), _padded(theirs, -2)
+    columns, rows = np.arange(b.shape[1] + 1), np.arange(len(a))
+    score = np.broadcast_to(-columns, (len(a), len(columns)))
+    best, left, right = (np.zeros(len(a), np.int64) for _ in range(3))
+    for i in range(a.shape[1]):
+        step = score - 1
+        step[:, 1:] = np.maximum(step[:, 1:], score[:, :-1] + np.where(a[:, i, None] == b, 1, -1))
+        score = np.maximum.accumulate(step + columns, axis=1) - columns
+        end = score.argmax(axis=1)
+        better = score[rows, end] > best
+        best, left, right = np.where(better, (score[rows, end], np.full(len(a), i + 1), end), (best, left, right))
+    return left, right
 
 
 def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,14 +205,19 @@ def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Words by which passages go on to the left and right of their chains, and their identity."""
     for batch in batches:
-        found = [
-            align(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), (la, lb), (ta, tb))
-            for a, b, la, lb, ta, tb in zip(*(batch[c] for c in ("words", "words_1", "lead", "lead_1", "tail", "tail_1")))
-        ]
+        ours, theirs = ([np.frombuffer(w, np.uint32) for w in batch[c]] for c in ("words", "words_1"))
+        leads, tails = (list(zip(batch[c], batch[f"{c}_1"])) for c in ("lead", "tail"))
+        left = extensions([w[:n][::-1] for w, (n, _) in zip(ours, leads)], [w[:n][::-1] for w, (_, n) in zip(theirs, leads)])
+        right = extensions([w[len(w) - n :] for w, (n, _) in zip(ours, tails)], [w[len(w) - n :] for w, (_, n) in zip(theirs, tails)])
+        identity = []
+        for a, b, lead, tail, l, l_1, r, r_1 in zip(ours, theirs, leads, tails, *left, *right):
+            a, b = a[lead[0] - l : len(a) - tail[0] + r], b[lead[1] - l_1 : len(b) - tail[1] + r_1]
+            identity.append(1 - distance(a, b) / max(len(a), len(b)))
         yield pd.DataFrame(
-            {"link": batch["link"], **dict(zip(("left", "right", "identity"), np.array(found, dtype=float).reshape(-1, 3).T))}
-        ).astype({"left": "int64", "right": "int64"})
+            {"link": batch["link"], "left": left[0], "left_1": left[1], "right": right[0], "right_1": right[1], "identity": np.array(identity, float)}
+        )
 
 
 def _uncovered(held: DataFrame, passages: DataFrame) -> DataFrame:
@@ -330,7 +347,7 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_identi
     )
     one, two = slices.where("side = 0").drop("side"), slices.where("side = 1").drop("side")
     two = two.select("link", *[F.col(c).alias(f"{c}_1") for c in ("lead", "tail", "words")])
-    aligned = one.join(two, "link").mapInPandas(_aligned, "link long, left long, right long, identity double")
+    aligned = one.join(two, "link").mapInPandas(_aligned, "link long, left long, left_1 long, right long, right_1 long, identity double")
     passages = stored(
         chains.join(aligned, "link")
         .select(
@@ -338,11 +355,12 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_identi
             (F.col("start") - F.col("left")).alias("start_word"),
             (F.col("end") + F.col("right")).alias("end_word"),
             "other_id",
-            (F.col("other_start") - F.col("left")).alias("other_start"),
-            (F.col("other_end") + F.col("right")).alias("other_end"),
+            (F.col("other_start") - F.col("left_1")).alias("other_start"),
+            (F.col("other_end") + F.col("right_1")).alias("other_end"),
             "identity",
         )
-        .where((F.col("end_word") - F.col("start_word") >= min_words) & (F.col("identity") >= min_identity)),
+        .where((F.col("end_word") - F.col("start_word") >= min_words) & (F.col("identity") >= min_identity))
+        .distinct(),
         "passages",
     )
     return passages.unionByName(_exact_passages(texts, held, passages, min_words))

@@ -166,6 +166,26 @@ def test_passage_is_found_when_its_halves_have_other_partners(spark):
     }
 
 
+def test_short_passages_are_found_with_edits_near_both_ends(spark):
+    rows, want = [], set()
+    for n in range(50, 81, 3):
+        passage = prose(200 + n, n)
+        other = [f"new{i}" if i in (5, n - 6) else word for i, word in enumerate(passage)]
+        rows += [(2 * n, " ".join(prose(300 + n, 40) + passage + prose(400 + n, 40))), (2 * n + 1, " ".join(prose(500 + n, 60) + other + prose(600 + n, 9)))]
+        want |= {(2 * n, 2 * n + 1, 40, 40 + n, 60, 60 + n), (2 * n + 1, 2 * n, 60, 60 + n, 40, 40 + n)}
+    got = fuzzy_passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"], r["start_word"], r["end_word"], r["other_start"], r["other_end"]) for r in got} == want
+
+
+def test_edited_passage_is_found_when_its_beginning_has_other_partners(spark):
+    passage = prose(90, 80)
+    edited_once = passage[:44] + ["new"] + passage[45:]
+    parts = [passage[:44], passage, edited_once, passage[:44]]
+    rows = [(i, " ".join(prose(91 + i, 30) + part + prose(96 + i, 30))) for i, part in enumerate(parts)]
+    got = fuzzy_passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in got} == {(1, 2), (2, 1)}
+
+
 def test_bit_parallel_distance():
     rng = random.Random(4)
     for _ in range(60):
