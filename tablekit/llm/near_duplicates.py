@@ -13,7 +13,7 @@
    Families too large for one task are dealt out in blocks (see ``_family_links``).
 5. Confirmed links and classes give connected components.
 
-Memory in a task is bounded by ``block_shingles``, not by the size of a family.
+Memory in a task is bounded by two blocks of ``block_shingles``, not by the size of a family.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ SIMILARITY = 0.75
 MARGIN = 0.2
 # Shingles that one task holds at a time when it compares documents of a family.
 BLOCK_SHINGLES = 1_500_000
+# Documents of a part of a family; a task holds the signatures of two parts at a time.
+PART_DOCUMENTS = 10_000
 
 _rng = np.random.default_rng(20240229)
 _FACTORS = (_rng.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32) | np.uint32(1)).astype(np.uint32)
@@ -142,6 +144,23 @@ def _block_links(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
 
+def _promising(rows: pd.DataFrame) -> pd.DataFrame:
+    """Documents of two parts that may be similar to one of another cluster, and the blocks of both."""
+    signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+    sizes, cluster, part, block = (rows[c].to_numpy() for c in ("n_shingles", "cluster", "part", "own"))
+    needed = np.zeros((len(rows), int(rows["blocks"].iloc[0])), bool)
+    place, within = np.arange(len(rows)), rows["low"].iloc[0] == rows["high"].iloc[0]
+    for i in np.flatnonzero(part == rows["low"].iloc[0]):
+        others = np.flatnonzero((cluster != cluster[i]) & ((place > i) if within else (part != part[i])))
+        others = others[np.minimum(sizes[others], sizes[i]) >= SIMILARITY * np.maximum(sizes[others], sizes[i]) - 1e-9]
+        others = others[estimated(signatures[i], signatures[others]) >= SIMILARITY - MARGIN] if len(others) else others
+        needed[i, block[others]] = True
+        needed[others, block[i]] = True
+    at, other = np.nonzero(needed)
+    low, high = np.minimum(block[at], other), np.maximum(block[at], other)
+    return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[at], "block": low * needed.shape[1] + high}).astype("int64")
+
+
 def _compare(members: DataFrame) -> DataFrame:
     return members.groupBy("family", "block").applyInPandas(_block_links, "src long, dst long")
 
@@ -158,16 +177,16 @@ def _family_links(members: DataFrame, block_shingles: int) -> DataFrame:
     """Links between similar documents of each family.
 
     A family within the limit is one block and done in one step.  A larger one is first
-    dealt into random blocks, twice, which merges the bulk of its clusters; then every
-    document outside the family's largest cluster meets every block, and the largest
-    cluster's documents stay in their own.  So each pair of different clusters meets in
-    some block, while rows grow with the documents that remain unlinked, not with the
-    square of the family.
+    dealt into random blocks, twice, which merges the bulk of its clusters.  Then the packed
+    signatures of all its documents are compared, part against part, and documents that may
+    be similar to one of another cluster meet it where their two blocks are compared.  So
+    each promising pair of different clusters is decided, and no task holds the shingles of
+    more than two blocks.
     """
-    sizes = members.groupBy("family").agg(F.sum("n_shingles").alias("_all"))
-    blocks = sizes.select("family", F.ceil(F.col("_all") / block_shingles).cast("int").alias("blocks"))
+    sizes = members.groupBy("family").agg(F.sum("n_shingles").alias("_all"), F.count(F.lit(1)).alias("_rows"))
+    blocks = sizes.select("family", F.ceil(F.col("_all") / block_shingles).cast("long").alias("blocks"), F.ceil(F.col("_rows") / PART_DOCUMENTS).alias("parts"))
     members = stored(members.join(small_side(blocks), "family"), "near-duplicates")
-    dealt = lambda seed: F.pmod(F.xxhash64("doc_id", F.lit(seed)), "blocks").cast("int")
+    dealt = lambda seed, among="blocks": F.pmod(F.xxhash64("doc_id", F.lit(seed)), among)
     members = members.withColumn("cluster", F.col("doc_id"))
     links = stored(_compare(members.withColumn("block", dealt(0))), "near-duplicates")
     large = members.where("blocks > 1")
@@ -175,10 +194,15 @@ def _family_links(members: DataFrame, block_shingles: int) -> DataFrame:
         return links
     links = stored(links.unionByName(_compare(_clustered(large, links).withColumn("block", dealt(1)))), "near-duplicates")
     large = stored(_clustered(large, links), "near-duplicates")
-    counts = large.groupBy("family", "cluster").agg(F.count(F.lit(1)).alias("n"))
-    bulk = counts.groupBy("family").agg(F.max(F.struct("n", "cluster"))["cluster"].alias("bulk"))
-    spread = F.when(F.col("cluster") == F.col("bulk"), F.array(dealt(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
-    last = _compare(large.join(small_side(bulk), "family").withColumn("block", F.explode(spread)))
+    met = (
+        large.select("family", "doc_id", "cluster", "n_shingles", "signature", "blocks", dealt(1).alias("own"), dealt(2, "parts").alias("part"), "parts")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .groupBy("family", "low", "high")
+        .applyInPandas(_promising, "doc_id long, block long")
+        .distinct()
+    )
+    last = _compare(large.join(stored(met, "near-duplicates"), "doc_id"))
     return stored(links.unionByName(last), "near-duplicates")
 
 

@@ -136,6 +136,24 @@ def test_near_duplicates_equal_brute_force_in_blocks_of_any_size(spark, document
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_documents_with_common_boilerplate_never_meet_all_at_once(spark, monkeypatch):
+    common, largest, compare = prose(700, 70), [], near_duplicates._compare
+
+    def watched(members):
+        groups = members.groupBy("family", "block").agg(F.sum("n_shingles").alias("n"))
+        largest.append(groups.agg(F.max("n")).first()[0] or 0)
+        return compare(members)
+
+    monkeypatch.setattr(near_duplicates, "_compare", watched)
+    monkeypatch.setattr(near_duplicates, "PART_DOCUMENTS", 25)
+    texts = [" ".join(common + prose(701 + i, 70)) for i in range(60)]
+    texts += [" ".join(edited(t.split(), 60)) for t in texts[:9]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, 1000).collect()}
+    assert got == {i: i % 60 for i in range(69)}
+    assert len(largest) == 3 and max(largest) < 5000
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     a = np.unique(rng.integers(0, 2**63, 4000).astype(np.uint64))
