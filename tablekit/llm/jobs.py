@@ -1,4 +1,4 @@
-"""Runnable jobs over a folder of text tables in Parquet (``documents``, ``pages``)."""
+"""Runnable jobs over a folder of text tables in Parquet (``documents``, ``pages``, ``embeddings``)."""
 
 from __future__ import annotations
 
@@ -13,8 +13,10 @@ from tablekit.llm import (
     mixing,
     near_duplicates,
     packing,
+    personal_data as private,
     quality_rules,
     site_style,
+    vector_codes as codes,
 )
 from tablekit.sources.files import read_table
 
@@ -73,3 +75,13 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page, without the parts that frame it."""
     return site_style.extract_main_text(read_table(spark, source_dir, "pages"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Short code of every vector of the ``embeddings`` table, and how far it is from the vector."""
+    return codes.code_summary(read_table(spark, source_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return private.personal_data_summary(_documents(spark, source_dir))
