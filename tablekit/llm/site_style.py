@@ -14,15 +14,19 @@ is summed up before its rows meet.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.llm.columns import let
 from tablekit.operators.relational import small_side
 from tablekit.session import stored
 
@@ -68,7 +72,9 @@ BODY_TAGS = frozenset("html body main article".split())
 BODY_ROLES = frozenset("main article".split())
 SCOPES = frozenset("ul ol dl table select article section div body".split())
 
-PAGE = "page_id long, url string, host string, row long, copy long, nodes array<struct<path:long,presentation:long,content:long>>, blocks array<struct<text:string,paths:array<long>>>"
+PAGE = "page_id long, url string, host string, row long, copy long, nodes array<struct<path:long,presentation:long,content:long,spans:array<struct<first:int,last:int>>>>, blocks array<string>"
+
+_OPEN_TAG = re.compile(r"<(?:[a-zA-Z/!?]|$)")
 
 
 def _hash(text: str) -> int:
@@ -81,41 +87,70 @@ class _Node:
     ``side`` is 0 for text of the page, 1 inside an element whose name marks side matter, 2
     inside one that is side matter in any case; ``article`` is 1 inside the main element and 2
     inside an article; ``wrapped`` tells that either stands in an element whose name marks
-    side matter.
+    side matter.  ``path`` is a hash of the tags and classes down to it, and ``first`` the number
+    of the first block in it.
     """
 
-    __slots__ = ("tag", "path", "side", "article", "wrapped", "layout", "children", "content")
+    __slots__ = ("tag", "path", "side", "article", "wrapped", "layout", "first", "children", "content", "filled")
 
-    def __init__(self, tag: str, path: str, side: int, article: int, wrapped: bool, layout: bool):
+    def __init__(self, tag: str, path: int, side: int, article: int, wrapped: bool, layout: bool, first: int):
         self.tag, self.path, self.side, self.article, self.wrapped, self.layout = tag, path, side, article, wrapped, layout
+        self.first, self.filled = first, False
         self.children: list[str] = []
         self.content = xxhash.xxh3_64()
 
 
+@dataclass
+class _Branch:
+    """All elements of a page with one path: their child tags, contents and blocks (first, end)."""
+
+    presentation: list[str] = field(default_factory=list)
+    content: list[str] = field(default_factory=list)
+    spans: list[tuple[int, int]] = field(default_factory=list)
+
+
 class PageParser(HTMLParser):
-    """Reads one page into text blocks, each with its element paths, and style tree nodes."""
+    """Reads one page into text blocks and style tree nodes, in time proportional to its length."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Node("", "", 0, 0, False, False)]
-        self.blocks: list[tuple[str, int, bool, tuple[str, ...]]] = []  # text, article, wrapped, paths
-        self.nodes: dict[str, tuple[list, list]] = {}
+        self.open = [_Node("", 0, 0, 0, False, False, 0)]
+        self.open_tags: Counter = Counter()
+        self.blocks: list[tuple[str, int, bool]] = []  # text, article, wrapped
+        self.branches: dict[int, _Branch] = defaultdict(_Branch)
         self.pending: list[str] = []
+        self.open_comment = False
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Once a comment has no end, no later one has, so the page is not searched again."""
+        end = -1 if self.open_comment else super().parse_comment(i, report)
+        self.open_comment = end < 0
+        return end
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """``<![...>`` says nothing in HTML, whatever it holds; it counts as a comment."""
+        return self.parse_bogus_comment(i, report)
 
     def _flush(self) -> None:
         text = " ".join("".join(self.pending).split())
         self.pending = []
         top = self.open[-1]
         if text:
-            for node in self.open:
-                node.content.update(text)
+            top.content.update(text + "\n")
+            top.filled = True
             if not top.side:
-                self.blocks.append((text, top.article, top.wrapped, tuple(n.path for n in self.open if n.layout)))
+                self.blocks.append((text, top.article, top.wrapped))
 
     def _close(self, node: _Node) -> None:
-        seen = self.nodes.setdefault(node.path, ([], []))
-        seen[0].append(" ".join(node.children))
-        seen[1].append(node.content.hexdigest())
+        self.open_tags[node.tag] -= 1
+        if node.filled:
+            self.open[-1].content.update(node.content.digest())
+            self.open[-1].filled = True
+        if node.layout:
+            branch = self.branches[node.path]
+            branch.presentation.append(" ".join(node.children))
+            branch.content.append(node.content.hexdigest())
+            branch.spans.append((node.first, len(self.blocks)))
 
     def _pop(self, n: int) -> None:
         if any(node.tag not in INLINE for node in self.open[n:]):
@@ -153,10 +188,12 @@ class PageParser(HTMLParser):
         elif not SIDE_NAMES.isdisjoint(names):
             side = max(side, 1)
         classes = ".".join(sorted(given.get("class", "").split()))
-        self.open.append(_Node(tag, f"{above.path}>{tag}.{classes}", side, article, wrapped, not body and tag not in INLINE))
+        layout = not body and tag not in INLINE
+        self.open.append(_Node(tag, _hash(f"{above.path}>{tag}.{classes}"), side, article, wrapped, layout, len(self.blocks)))
+        self.open_tags[tag] += 1
 
     def _end(self, tag: str, stop: frozenset | set = frozenset()) -> None:
-        for n in range(len(self.open) - 1, 0, -1):
+        for n in range(len(self.open) - 1, 0, -1) if self.open_tags[tag] else ():
             if self.open[n].tag == tag:
                 return self._pop(n)
             if self.open[n].tag in stop:
@@ -177,28 +214,38 @@ class PageParser(HTMLParser):
 
 def read_page(html: str) -> PageParser:
     """Parse a page, whole or cut off; a tag that the end of the page cuts off is dropped."""
-    last = html.rfind("<")
-    if last > html.rfind(">") and re.match(r"<[a-zA-Z/!?]|<$", html[last:]):
-        html = html[:last]
+    cut = _OPEN_TAG.search(html, html.rfind(">") + 1)
     parser = PageParser()
-    parser.feed(html)
+    parser.feed(html[: cut.start()] if cut else html)
     parser.close()
     parser._flush()
     parser._pop(1)
     return parser
 
 
-def main_blocks(page: PageParser) -> list[tuple[str, tuple[str, ...]]]:
-    """Texts and paths of the page's articles, or of its body if it has none.
+def main_blocks(page: PageParser) -> list[int]:
+    """Numbers of the blocks in the page's articles, or in its body if it has none.
 
     Where the only articles stand in an element named like side matter, that name may be one
     of the whole layout; they are taken if they hold more text than the rest.
     """
-    inner = [(text, paths) for text, article, wrapped, paths in page.blocks if wrapped]
-    outer = [(text, article, paths) for text, article, wrapped, paths in page.blocks if not wrapped]
-    most = max((article for _, article, _ in outer), default=0)
-    rest = [(text, paths) for text, article, paths in outer if article or not most]
-    return rest if most == 2 else max(rest, inner, key=lambda part: sum(len(text) for text, _ in part))
+    inner = [i for i, (_, _, wrapped) in enumerate(page.blocks) if wrapped]
+    outer = [i for i, (_, _, wrapped) in enumerate(page.blocks) if not wrapped]
+    most = max((page.blocks[i][1] for i in outer), default=0)
+    rest = [i for i in outer if page.blocks[i][1] or not most]
+    return rest if most == 2 else max(rest, inner, key=lambda part: sum(len(page.blocks[i][0]) for i in part))
+
+
+def _nodes(page: PageParser, kept: list[int]) -> list[dict]:
+    """The branches that hold kept blocks, with the ranges of these (numbered anew)."""
+    nodes = []
+    before = np.searchsorted(kept, np.arange(len(page.blocks) + 1)).tolist()
+    for path, branch in sorted(page.branches.items()):
+        spans = [{"first": before[a], "last": before[b] - 1} for a, b in branch.spans if before[a] < before[b]]
+        if spans:
+            variants = {"presentation": _hash("|".join(branch.presentation)), "content": _hash("|".join(branch.content))}
+            nodes.append({"path": path, **variants, "spans": spans})
+    return nodes
 
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,19 +255,32 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for html in batch["html"]:
             page = read_page(html or "")
             kept = main_blocks(page)
-            blocks.append([{"text": text, "paths": [_hash(p) for p in paths]} for text, paths in kept])
-            copies.append(_hash("\n".join(text for text, _ in kept)))
-            nodes.append(
-                [
-                    {"path": _hash(p), "presentation": _hash("|".join(page.nodes[p][0])), "content": _hash("|".join(page.nodes[p][1]))}
-                    for p in sorted({p for _, paths in kept for p in paths})
-                ]
-            )
+            blocks.append([page.blocks[i][0] for i in kept])
+            copies.append(_hash("\n".join(blocks[-1])))
+            nodes.append(_nodes(page, kept))
         rows = range(first_row, first_row + len(batch))
         first_row += len(batch)
         yield batch.drop(columns="html").assign(row=rows, copy=copies, nodes=nodes, blocks=blocks).astype({"page_id": "Int64"})
 
 
+def _outside(blocks: Column, spans: Column) -> Column:
+    """The blocks that no span holds.  Spans are branches of a tree: two of them are nested or apart."""
+    ordered = F.array_sort(spans, lambda a, b: F.when(a["first"] == b["first"], b["last"] - a["last"]).otherwise(a["first"] - b["first"]))
+    apart = F.aggregate(
+        ordered,
+        F.array().cast("array<struct<first:int,last:int>>"),
+        lambda seen, span: F.when(span["last"] <= F.coalesce(F.get(seen, F.size(seen) - 1)["last"], F.lit(-1)), seen).otherwise(F.concat(seen, F.array(span))),
+    )
+
+    def between(cuts: Column) -> Column:
+        last = lambda i: F.coalesce(F.get(cuts, i)["last"], F.lit(-1)) + 1
+        pieces = F.transform(cuts, lambda cut, i: F.slice(blocks, last(i - 1) + 1, cut["first"] - last(i - 1)))
+        tail = F.slice(blocks, last(F.size(cuts) - 1) + 1, F.size(blocks))
+        return F.flatten(F.concat(pieces, F.array(tail)))
+
+    return F.when(spans.isNull(), blocks).otherwise(let(apart, between))
+
+
 def _entropy(nodes: DataFrame, kind: str) -> DataFrame:
     """Entropy of a node's variants over the pages that have it: 0 if all agree, 1 if all differ."""
     counts = nodes.groupBy("host", "path", kind).agg(F.count(F.lit(1)).alias("n"))
@@ -254,12 +314,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importan
         .select("host", "path")
     )
     marked = (
-        read.select("row", "host", F.explode("nodes.path").alias("path"))
+        read.select("row", "host", F.explode("nodes").alias("node"))
+        .select("row", "host", "node.path", "node.spans")
         .join(small_side(noise), ["host", "path"])
-        .groupBy("row").agg(F.collect_set("path").alias("noise"))
+        .groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("noise"))
     )
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["paths"], F.col("noise")), F.lit(False)))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
+    text = F.array_join(_outside(F.col("blocks"), F.col("noise")), "\n")
     return (
         read.join(small_side(marked), "row", "left")
         .select("page_id", "url", text.alias("text"))
