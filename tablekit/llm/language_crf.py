@@ -12,7 +12,6 @@ places of their switches are known.  Words are UTF-8 byte runs between white spa
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -32,7 +31,6 @@ CHAIN = 64
 SAMPLE_DOCUMENTS = 100
 SAMPLE_CHARS = 10_000
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[:33] = 32
@@ -230,7 +228,7 @@ def identify_languages(documents: DataFrame, usable: Column) -> DataFrame:
             size = 0
             texts = batch["text"].tolist()
             for i, text in enumerate(texts):
-                if text and _LETTER.search(text) and model.value.languages:
+                if text and model.value.languages:
                     waiting.append(i)
                     size += len(text)
                 if waiting and (size > 500_000 or i == len(texts) - 1):
@@ -239,6 +237,7 @@ def identify_languages(documents: DataFrame, usable: Column) -> DataFrame:
                     waiting, size = [], 0
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]})
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+    lettered = F.when(F.col("text").rlike("\\p{L}"), F.col("text"))
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), lettered.alias("text")).mapInPandas(
         label, "doc_id long, lang_pred string, score double"
     )

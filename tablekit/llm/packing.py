@@ -16,6 +16,7 @@ length, which is counted per task and offset by the tasks before it.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -33,6 +34,8 @@ from tablekit.session import stored
 CAPACITY = 1024
 END_OF_TEXT = 2
 RANK_FILE = "byte_bpe_50k.tiktoken"
+# Text that is a token of its own wherever it stands, in that vocabulary.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # Contractions, words, numbers, other signs (each with one leading space) and white space.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
@@ -41,19 +44,19 @@ _encoders: dict[int, object] = {}
 
 
 def encoder(ranks: bytes):
-    """Byte-pair encoder from the contents of a rank file; kept for the life of the process."""
+    """Function from text to token ids, from the contents of a rank file; kept for the life of the process."""
     import tiktoken
 
     key = zlib.crc32(ranks)
     if key not in _encoders:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _encoders[key] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-    return _encoders[key]
+        _encoders[key] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
+    return functools.partial(_encoders[key].encode, allowed_special="all")
 
 
 def _pieces(ranks: Broadcast, capacity: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, task, numbers = encoder(ranks.value).encode_ordinary, TaskContext.get().partitionId(), Counter()
+        encode, task, numbers = encoder(ranks.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -156,8 +159,8 @@ def pack_documents(documents: DataFrame, rank_file: str | None = None, capacity:
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored, a null text is
     empty, and rows that repeat are packed each.  ``rank_file`` is a byte-pair rank file,
-    by default ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names; text
-    that looks like a special token is ordinary text.  Every document ends with the token
+    by default ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names; the
+    strings of ``SPECIAL_TOKENS`` become those tokens.  Every document ends with the token
     ``END_OF_TEXT``.  Only documents longer than a sequence are cut, and only their first
     piece is shorter than one.  Returns one row per piece: ``doc_id``, ``piece``,
     ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.

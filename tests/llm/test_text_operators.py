@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -217,7 +218,7 @@ def test_bit_parallel_distance():
 
 
 def test_packing_is_gapless_and_round_trips(documents, nothing):
-    encode = packing.encoder(open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE), "rb").read()).encode_ordinary
+    encode = packing.encoder(open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE), "rb").read())
     got = packing.pack_documents(documents, capacity=128).toPandas()
     for doc_id, text in enumerate(TEXTS):
         ids = np.array(encode(text or "") + [packing.END_OF_TEXT], "<u4")
@@ -236,8 +237,8 @@ def test_encoder_agrees_with_the_json_tokenizer():
 
     folder = os.environ["TOKENIZER_DIR"]
     other = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    encode = packing.encoder(open(os.path.join(folder, packing.RANK_FILE), "rb").read()).encode_ordinary
-    for text in [" ".join(BASE), "It's  we'll\n\n  x  ", "Ünï 12 ½ ३४    …?! \t", "日本語 text 🎉🎉 ", "a\r\n b\x0b"]:
+    encode = packing.encoder(open(os.path.join(folder, packing.RANK_FILE), "rb").read())
+    for text in [" ".join(BASE), "It's  we'll\n\n  x  ", "Ünï 12 ½ ३४    …?! \t", "日本語 text 🎉🎉 ", "a\r\n b\x0b", "a <|endoftext|>b <|endoftext|", "<|endoftext|>" * 3]:
         assert encode(text) == other.encode(text, add_special_tokens=False).ids
 
 
@@ -328,7 +329,7 @@ def test_language_of_unseen_and_mixed_texts(spark, nothing):
     rng = random.Random(6)
     text = lambda lang, n: " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(n))
     rows = [(i, text(lang, 60), lang) for i, lang in enumerate(["xx", "yy"] * 20)]
-    rows += [(100, text("xx", 70) + " " + text("yy", 30), "yy"), (101, None, "xx"), (102, "12 ?!", "xx"), (103, text("yy", 300), None)]
+    rows += [(100, text("xx", 70) + " " + text("yy", 30), "yy"), (101, None, "xx"), (102, "12 ?! ½ ² Ⅷ", "xx"), (103, text("yy", 300), None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r["doc_id"]: r for r in language_crf.identify_languages(docs, F.col("doc_id") < 30).collect()}
     assert all(got[i]["lang_pred"] == rows[i][2] for i in range(40))
@@ -354,7 +355,8 @@ def test_main_text_of_pages(spark):
 
 def test_names_that_only_contain_a_side_word_keep_their_text():
     def text(html):
-        return [text for text, _ in site_style.main_blocks(site_style.read_page(html))]
+        page = site_style.read_page(html)
+        return [page.blocks[i][0] for i in site_style.main_blocks(page)]
 
     assert text('<article class="post category-social"><section id="related-work">a<div class="ad_1">x</div></section></article>') == ["a"]
     assert text('<div class="content no-sidebar"><p>a</p></div><div class="sidebar"><p>x</p></div>') == ["a"]
@@ -364,6 +366,37 @@ def test_names_that_only_contain_a_side_word_keep_their_text():
     assert text('<p>a</p><ol class="comment-list"><li><article class="comment-body">a longer comment</article></li></ol>') == ["a"]
 
 
+def test_any_page_gives_a_text():
+    def text(html):
+        page = site_style.read_page(html)
+        return [page.blocks[i][0] for i in site_style.main_blocks(page)]
+
+    assert text("<p>a</p><![foo]>b<![ if IE]>c<!x>d<![endif]-->") == ["a", "bcd"]
+    assert text("<p>a</p>b <i <b <") == ["a", "b"]
+    rng = random.Random(8)
+    bits = ["<", ">", "<!", "<![", "]]>", "<!--", "-->", "</", "<?", "&", "&#", ";", "div", "p", "b", " ", "=", "'", '"', "<p>", "</p>", "<td>", "\0", "é"]
+    for _ in range(3000):
+        text("".join(rng.choice(bits) for _ in range(30)))
+
+
+def test_reading_a_page_takes_time_in_proportion_to_its_length():
+    parts = ["<div>x", "<b>x", "<p><b>", "<b></i>", "<!-- x > ", "<a <a ", "<li class=a>", "<table><td>x", "<![x"]
+    started = time.monotonic()
+    for part in parts:
+        page = site_style.read_page(part * 20_000)
+        site_style._nodes(page, site_style.main_blocks(page))
+    assert time.monotonic() - started < 60
+
+
+def test_repeated_branches_are_removed_from_deep_pages(spark):
+    page = "<div>" * 30 + "<p class=a>text {0}</p><div class=x>same<div>again</div></div><p>more {0}</p><div class=x>same</div><p>end {0}"
+    rows = [(i, "https://site.example/", page.format(i), "x", 1) for i in range(15)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, row int")
+    got = {r["page_id"]: r["text"] for r in site_style.extract_main_text(pages).collect()}
+    assert got == {i: f"text {i}\nmore {i}\nend {i}" for i in range(15)}
+    assert site_style.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_copies_of_a_page_are_no_layout(spark):
     page = "<html><body><div class=top>{0}</div><article><h1>Title {1}</h1><p>text {1}</p><div class=note>same note</div></article></body></html>"
     rows = [(i, "https://few.example/a", page.format("x", 0)) for i in range(12)]
