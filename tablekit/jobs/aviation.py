@@ -10,7 +10,7 @@ from tablekit.operators.relational import small_side
 from tablekit.plans import aviation_reports as reports
 from tablekit.plans import flight_quality as quality
 from tablekit.plans import flight_pairs, network
-from tablekit.plans.flights import airport_details, distinct_lines, domestic_flights, domestic_rows, flights_with_airports
+from tablekit.plans.flights import airport_details, domestic_flights, domestic_rows, first_deliveries, flights_with_airports
 from tablekit.plans.loads import (
     AIRPORTS_TABLE,
     FLIGHTS_TABLE,
@@ -245,7 +245,7 @@ def monthly_partition_refresh(spark: SparkSession, source_dir: str, root: str |
     lines = common.flight_lines(spark, source_dir)
     first_landed = lines.groupBy("source_file").agg(F.to_date(F.min("landed_at")).alias("day"))
     newest = small_side(first_landed.where(F.col("day") == F.lit(first_landed.agg(F.max("day")).first()[0])).select("source_file"))
-    flights = domestic_rows(distinct_lines(lines), carry=("source_file",))
+    flights = domestic_rows(first_deliveries(lines), carry=("source_file",))
     store_by_month(flights.join(newest, "source_file", "left_anti"), path)
     add_to_months(flights.join(newest, "source_file", "left_semi"), path)
     is_new = F.col("new").isNotNull()

@@ -2,8 +2,8 @@
 
 Raw flight lines arrive as monthly extract files.  Each line carries the file it came
 in (``source_file``), its line number (``source_line``) and when that delivery of the
-file landed (``landed_at``).  A file may be delivered more than once; a line counts
-once, taken from the file's first delivery.
+file landed (``landed_at``).  A file may be delivered more than once; the tables
+hold its first delivery, and quality views each line number once.
 """
 
 from __future__ import annotations
@@ -131,9 +131,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return once.unionByName(again).drop("_first_landed", "_last_landed")
 
 
-def domestic_lines(lines: DataFrame) -> DataFrame:
-    """Distinct raw lines whose classification is domestic (still raw text)."""
-    return keep_in(distinct_lines(lines), "clasificacion_vuelo", DOMESTIC_SPELLINGS)
+def first_deliveries(lines: DataFrame) -> DataFrame:
+    """The lines of each file's first delivery; what only a later delivery holds is left out.
+
+    The lines are read in one pass and not shuffled: one row per file tells which landed first.
+    """
+    first = lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    return lines.join(small_side(first), ["source_file", "landed_at"], "left_semi").select(*lines.columns)
 
 
 def domestic_rows(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -144,11 +148,10 @@ def domestic_rows(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 def domestic_flights(lines: DataFrame, ordered: bool = False, deduplicate: bool = True) -> DataFrame:
     """The typed domestic-flights table from raw flight lines.
 
-    ``deduplicate=False`` is for inputs that already hold each line once (one landed
-    copy per extract).  ``ordered=True`` sorts by ``fecha`` descending, NULLs last, as
+    ``deduplicate=False`` is for inputs that hold one delivery of each extract.  ``ordered=True`` sorts by ``fecha`` descending, NULLs last, as
     the written table is; reports do not need that global sort.
     """
-    source = distinct_lines(lines) if deduplicate else lines
+    source = first_deliveries(lines) if deduplicate else lines
     flights = domestic_rows(source)
     return newest_first(flights, "fecha") if ordered else flights
 

@@ -39,7 +39,10 @@ lines AS (
     ) WHERE _pick = 1
 )"""
 
-FLIGHTS_CTE = LINES_CTE + f""",
+FIRST_DELIVERIES_CTE = """
+lines AS (SELECT * FROM flight_movements QUALIFY landed_at = min(landed_at) OVER (PARTITION BY source_file))"""
+
+FLIGHTS_CTE = FIRST_DELIVERIES_CTE + f""",
 flights AS (
     SELECT
         {_day_month_year('fecha')} AS fecha,
@@ -284,7 +287,7 @@ SELECT CASE WHEN leaves THEN aeropuerto ELSE origen_destino END AS origen,
     COUNT(*) FILTER (WHERE leaves) - COUNT(*) FILTER (WHERE NOT leaves) AS diferencia
 FROM directed GROUP BY 1, 2"""
 
-MONTHLY_PARTITION_REFRESH_SQL = f"""WITH {LINES_CTE}, landed AS (
+MONTHLY_PARTITION_REFRESH_SQL = f"""WITH {FIRST_DELIVERIES_CTE}, landed AS (
     SELECT source_file, CAST(MIN(landed_at) AS DATE) AS day FROM flight_movements GROUP BY 1
 )
 SELECT CAST(date_trunc('month', {_day_month_year('fecha')}) AS DATE) AS mes, COUNT(*) AS filas,

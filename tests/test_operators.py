@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tablekit.jobs import common
 from tablekit.operators import relational
 from tablekit.operators.ranking import rank_desc
 from tablekit.plans import flights as flight_plan
+from tablekit.sources.landing import land_flight_extracts, read_landed_extracts
 
 
 def _bag(df):
@@ -51,3 +53,20 @@ def test_small_side_beyond_its_bound_is_not_broadcast(spark):
     assert "broadcast" not in plan.lower()
     bounded = facts.join(relational.small_side(dim, max_bytes=50_000), "k")
     assert "broadcast" in bounded._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_flights_come_from_the_first_delivery_only(spark, scratch):
+    # Made-up lines: the second delivery of a file corrects one line and adds another.
+    line = lambda file, number, landed, people, kind="Doméstico": (file, number, landed, "01/02/2022", kind, people)
+    early, late = datetime(2022, 3, 1), datetime(2022, 3, 5)
+    rows = [line("a", 2, early, "10"), line("a", 3, early, "20"), line("a", 4, early, "5", "Internacional")]
+    rows += [line("a", 2, late, "11"), line("a", 5, late, "40"), line("b", 2, late, "7")]
+    given = ["source_file string", "source_line long", "landed_at timestamp_ntz", "fecha string", "clasificacion_vuelo string", "pasajeros string"]
+    lines = spark.createDataFrame(rows, ", ".join(given))
+    for name in set(flight_plan.FLIGHT_BUSINESS_COLUMNS) - set(lines.columns):
+        lines = lines.withColumn(name, F.lit("x"))
+    assert sorted(r.pasajeros for r in flight_plan.domestic_flights(lines).collect()) == [7, 10, 20]
+    landed = f"{scratch}/first-deliveries"
+    land_flight_extracts(lines, landed, flight_plan.FLIGHT_SOURCE_HEADERS)
+    again = read_landed_extracts(spark, landed, flight_plan.FLIGHT_SOURCE_HEADERS)
+    assert sorted(r.pasajeros for r in flight_plan.domestic_flights(again, deduplicate=False).collect()) == [7, 10, 20]

@@ -56,17 +56,12 @@ def test_filters_reach_the_scan(spark, sources):
     assert "PushedFilters: [IsNotNull(rate_daily), GreaterThan(rate_daily,100)]" in plan
 
 
-def test_flight_lines_dedupe_shuffles_only_redelivered_files(sources):
+def test_first_deliveries_are_picked_without_a_shuffle(sources):
     df = domestic_flights(sources["lines"])
     df.collect()
     plan = plan_text(df)
-    # The only line-level shuffle picks first deliveries among redelivered files, whose
-    # lines are read through a pushed-down IN filter.
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert exchanges and all("source_line" in line for line in exchanges)
-    pushed = [line[line.index("PushedFilters"):] for line in plan.splitlines() if "PushedFilters" in line]
-    picked = [p for p in pushed if "source_line" in p]
-    assert picked and all("In(source_file" in p or "EqualTo(source_file" in p for p in picked)
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
 
 
 def test_top_hosts_are_limited_before_the_shuffle(sources):
