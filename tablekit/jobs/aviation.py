@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from tablekit.jobs import common
 from tablekit.operators.relational import small_side
 from tablekit.plans import aviation_reports as reports
 from tablekit.plans import flight_quality as quality
-from tablekit.plans import flight_pairs, network
+from tablekit.plans import flight_pairs, near_spellings, network, period_summaries
 from tablekit.plans.flights import airport_details, domestic_flights, domestic_rows, first_deliveries, flights_with_airports
 from tablekit.plans.loads import (
     AIRPORTS_TABLE,
@@ -251,3 +254,18 @@ def monthly_partition_refresh(spark: SparkSession, source_dir: str, root: str |
     is_new = F.col("new").isNotNull()
     table = spark.read.parquet(path).join(newest.withColumn("new", F.lit(True)), "source_file", "left")
     return table.groupBy("mes").agg(F.count(F.lit(1)).alias("filas"), F.count_if(is_new).alias("filas_nuevas"))
+
+
+def airline_period_summaries(spark: SparkSession, source_dir: str, root: str | None = None, days: Sequence[date] | None = None) -> DataFrame:
+    """Traffic of each airline by month, quarter and year, from summaries kept per day.
+
+    With a fixed ``root``, ``days`` names the days to refresh; all others stay as stored.
+    """
+    path = common.table_path(common.output_root(spark, root), "resumen_diario")
+    period_summaries.store_summaries(_flights(spark, source_dir), path, days)
+    return period_summaries.period_summaries(period_summaries.read_summaries(spark, path))
+
+
+def near_spelling_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airline names and aircraft codes one character apart, for a person to confirm."""
+    return near_spellings.near_spellings(near_spellings.counted_keys(_flights(spark, source_dir)))

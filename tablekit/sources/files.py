@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -88,6 +89,16 @@ def write_table(df: DataFrame, path: str, name: str | None = None) -> int:
     return rows
 
 
+def read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that earlier runs wrote, or an empty one before the first."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def register_table(spark: SparkSession, name: str, path: str, database: str | None = None) -> str:
     """Expose a Parquet directory as a catalog table ``[database.]name``.
 
