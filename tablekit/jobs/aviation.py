@@ -22,7 +22,8 @@ from tablekit.plans.loads import (
     load_domestic_flights,
     store_by_month,
 )
-from tablekit.sources.files import export_report, register_table, run_sql, write_table
+from tablekit.session import stored
+from tablekit.sources.files import export_report, new_version, register_table, run_sql, write_table
 
 QUARANTINE_TABLE = "vuelos_cuarentena"
 
@@ -40,35 +41,39 @@ def _monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def domestic_flights_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Build and replace the domestic-flights table; return the table as written."""
+    """Build the domestic-flights table and put it in the place of the old one; return the new table."""
     root = common.output_root(spark, root)
-    path = common.table_path(root, FLIGHTS_TABLE)
+    path = new_version(root, FLIGHTS_TABLE)
     load_domestic_flights(common.flight_lines(spark, source_dir), path)
-    return spark.read.parquet(path)
+    return spark.table(register_table(spark, FLIGHTS_TABLE, path, common.database_of(root)))
+
+
+def _loaded_flights(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """The domestic-flights table under ``root`` as last loaded; it is loaded if there is none yet."""
+    name = f"{common.database_of(root)}.{FLIGHTS_TABLE}"
+    return spark.table(name) if spark.catalog.tableExists(name) else domestic_flights_load(spark, source_dir, root)
 
 
 def airport_details_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Build and replace the airport-details table; return the table as written."""
+    """Build the airport-details table and put it in the place of the old one; return the new table."""
     root = common.output_root(spark, root)
-    path = common.table_path(root, AIRPORTS_TABLE)
+    path = new_version(root, AIRPORTS_TABLE)
     load_airport_details(common.airport_registry(spark, source_dir), path)
-    return spark.read.parquet(path)
+    return spark.table(register_table(spark, AIRPORTS_TABLE, path, common.database_of(root)))
 
 
 def top_airlines_by_passengers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Rank airlines by domestic passengers and export the ranking."""
+    """Rank airlines by passengers in the loaded flights table and export the ranking."""
     root = common.output_root(spark, root)
-    ranked = reports.top_airlines_by_passengers(_flights(spark, source_dir))
-    export_report(ranked, common.report_path(root, "top_airlines_by_passengers"))
-    return ranked
+    ranked = reports.top_airlines_by_passengers(_loaded_flights(spark, source_dir, root))
+    return export_report(ranked, common.report_path(root, "top_airlines_by_passengers"))
 
 
 def top_aircraft_by_flights(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Rank aircraft types by domestic movements and export the ranking."""
+    """Rank aircraft types by movements in the loaded flights table and export the ranking."""
     root = common.output_root(spark, root)
-    ranked = reports.top_aircraft_by_flights(_flights(spark, source_dir))
-    export_report(ranked, common.report_path(root, "top_aircraft_by_flights"))
-    return ranked
+    ranked = reports.top_aircraft_by_flights(_loaded_flights(spark, source_dir, root))
+    return export_report(ranked, common.report_path(root, "top_aircraft_by_flights"))
 
 
 def top_airports_by_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,11 +211,10 @@ def airport_hop_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     return network.airport_hop_distance(_flights(spark, source_dir))
 
 
-# The airline ranking written as SQL against the catalog table, the way a SQL client
-# of the warehouse asks it.
+# The airline ranking written as SQL, the way a SQL client of the warehouse asks it.
 CATALOG_TOP_AIRLINES_SQL = """
 SELECT aerolinea_nombre AS nombre_aerolinea, SUM(pasajeros) AS cantidad_pasajeros
-FROM {table}
+FROM {flights}
 GROUP BY aerolinea_nombre
 ORDER BY cantidad_pasajeros DESC, aerolinea_nombre ASC NULLS LAST
 LIMIT 10
@@ -218,12 +222,8 @@ LIMIT 10
 
 
 def catalog_top_airlines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Load and register the flights table, then rank airlines with SQL over the catalog."""
-    root = common.output_root(spark, root)
-    path = common.table_path(root, FLIGHTS_TABLE)
-    load_domestic_flights(common.flight_lines(spark, source_dir), path)
-    name = register_table(spark, FLIGHTS_TABLE, path, common.database_of(root))
-    return run_sql(spark, CATALOG_TOP_AIRLINES_SQL.format(table=name))
+    """Rank airlines with SQL over the flights table of the catalog."""
+    return run_sql(spark, CATALOG_TOP_AIRLINES_SQL, flights=_loaded_flights(spark, source_dir, common.output_root(spark, root)))
 
 
 def route_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,4 +268,4 @@ def airline_period_summaries(spark: SparkSession, source_dir: str, root: str | N
 
 def near_spelling_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airline names and aircraft codes one character apart, for a person to confirm."""
-    return near_spellings.near_spellings(near_spellings.counted_keys(_flights(spark, source_dir)))
+    return near_spellings.near_spellings(stored(near_spellings.counted_keys(_flights(spark, source_dir)), "near-spellings"))

@@ -10,7 +10,7 @@ from tablekit.jobs import common
 from tablekit.plans import listing_places, modeling
 from tablekit.plans import rentals as plan
 from tablekit.plans.loads import RENTALS_TABLE, load_car_rentals
-from tablekit.sources.files import export_report, read_delimited
+from tablekit.sources.files import export_report, new_version, read_delimited, register_table
 from tablekit.sources.landing import LISTINGS, land_file
 
 
@@ -19,27 +19,31 @@ def _rentals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def car_rentals_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Build and replace the rental analytics table; return the table as written."""
+    """Build the rental analytics table and put it in the place of the old one; return the new table."""
     root = common.output_root(spark, root)
-    path = common.table_path(root, RENTALS_TABLE)
+    path = new_version(root, RENTALS_TABLE)
     load_car_rentals(common.car_listings(spark, source_dir), common.us_states(spark, source_dir), path)
-    return spark.read.parquet(path)
+    return spark.table(register_table(spark, RENTALS_TABLE, path, common.database_of(root)))
+
+
+def _loaded_rentals(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """The rental table under ``root`` as last loaded; it is loaded if there is none yet."""
+    name = f"{common.database_of(root)}.{RENTALS_TABLE}"
+    return spark.table(name) if spark.catalog.tableExists(name) else car_rentals_load(spark, source_dir, root)
 
 
 def bottom_states_by_rentals(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Rank the five states with the fewest trips and export them."""
+    """Rank the five states with the fewest trips in the loaded rental table and export them."""
     root = common.output_root(spark, root)
-    ranked = plan.bottom_states_by_rentals(_rentals(spark, source_dir))
-    export_report(ranked, common.report_path(root, "bottom_states_by_rentals"))
-    return ranked
+    ranked = plan.bottom_states_by_rentals(_loaded_rentals(spark, source_dir, root))
+    return export_report(ranked, common.report_path(root, "bottom_states_by_rentals"))
 
 
 def top_models_by_rentals(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Rank (model, make) pairs by trips and export the ranking."""
+    """Rank (model, make) pairs by trips in the loaded rental table and export the ranking."""
     root = common.output_root(spark, root)
-    ranked = plan.top_models_by_rentals(_rentals(spark, source_dir))
-    export_report(ranked, common.report_path(root, "top_models_by_rentals"))
-    return ranked
+    ranked = plan.top_models_by_rentals(_loaded_rentals(spark, source_dir, root))
+    return export_report(ranked, common.report_path(root, "top_models_by_rentals"))
 
 
 def rentals_by_fuel_type(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,9 +8,7 @@ and report how many rows each got.  Any failing step raises and fails the run.
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.relational import small_side
@@ -22,7 +20,7 @@ from tablekit.plans.flights import (
 )
 from tablekit.plans.rentals import LISTING_SOURCE_HEADERS, STATE_SOURCE_HEADERS, car_rentals
 from tablekit.session import fresh_path, stored
-from tablekit.sources.files import register_table, write_table
+from tablekit.sources.files import new_version, register_table, write_table
 from tablekit.sources.landing import (
     AIRPORTS,
     LISTINGS,
@@ -51,11 +49,20 @@ AIRPORT_SOURCE_HEADERS = {
 def write_newest_first(df: DataFrame, key: str, table_path: str, name: str) -> int:
     """Write ``df`` sorted by ``key`` descending (NULLs last) and return the row count.
 
-    Rows with one key are ordered by a hash of their other columns, so that a date with
-    very many rows, or all rows without a date, can be spread over several files.
+    The rows of each key are counted first, which reads little more than the key.  The counts
+    tell which files a key's rows belong to, so that all files get equally many: a date with
+    very many rows, or all rows without a date, are spread over several.
     """
-    others = [c for c in df.columns if c != key]
-    return write_table(df.orderBy(F.col(key).desc_nulls_last(), F.xxhash64(*others)), table_path, name)
+    # One row per key; a calendar is short enough for one task.
+    newer = Window.orderBy(F.col("_key").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = stored(df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")), "key-counts")
+    rows = counts.agg(F.sum("_rows")).first()[0] or 1
+    before = F.coalesce(F.sum("_rows").over(newer), F.lit(0))
+    places = small_side(counts.withColumn("_before", before))
+    files = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.col("_before") + F.pmod(F.xxhash64(*df.columns), F.col("_rows"))
+    dealt = df.join(places, F.col(key).eqNullSafe(F.col("_key"))).repartitionById(files, F.floor(place * files / rows).cast("int"))
+    return write_table(dealt.select(*df.columns).sortWithinPartitions(F.col(key).desc_nulls_last()), table_path, name)
 
 
 def load_domestic_flights(lines: DataFrame, table_path: str, deduplicate: bool = True) -> int:
@@ -92,9 +99,11 @@ def add_to_months(flights: DataFrame, path: str) -> None:
     """
     added = stored(flights.select("source_file", *FLIGHT_COLUMNS), "months")
     month = F.trunc("fecha", "month")
-    touched, files = small_side(added.select(month.alias("mes")).distinct()), small_side(added.select("source_file").distinct())
+    # As literals, the few touched months keep the scan from listing any other.
+    months = [row["mes"] for row in added.select(month.alias("mes")).distinct().collect()]
+    touched = F.col("mes").isin([m for m in months if m]) | (F.col("mes").isNull() if None in months else F.lit(False))
     table = added.sparkSession.read.schema(f"{_ddl(added)}, mes date").parquet(path)
-    kept = table.join(touched, table["mes"].eqNullSafe(touched["mes"]), "left_semi").join(files, "source_file", "left_anti")
+    kept = table.where(touched).join(small_side(added.select("source_file").distinct()), "source_file", "left_anti")
     # Computed before the write, which replaces the files that it reads.
     _replace_months(stored(kept.drop("mes").unionByName(added), "months"), path)
 
@@ -119,7 +128,8 @@ def aviation_full_refresh(
     the landed copies, register them and return their row counts.
 
     Each run lands its sources in a folder of its own and reads only that, so nothing
-    from an earlier run gets into the tables.
+    from an earlier run gets into the tables.  Both tables are written to new directories
+    before either name is pointed there, so a run that fails leaves the old tables readable.
     """
     raw_root = fresh_path(raw_root, "refresh")
     land_flight_extracts(lines, raw_root, FLIGHT_SOURCE_HEADERS)
@@ -133,7 +143,7 @@ def aviation_full_refresh(
     # before either table is touched.
     resolved = (flights.schema, airports.schema)
     assert all(resolved)
-    paths = {FLIGHTS_TABLE: posixpath.join(warehouse, FLIGHTS_TABLE), AIRPORTS_TABLE: posixpath.join(warehouse, AIRPORTS_TABLE)}
+    paths = {name: new_version(warehouse, name) for name in (FLIGHTS_TABLE, AIRPORTS_TABLE)}
     counts = {
         FLIGHTS_TABLE: write_newest_first(flights, "fecha", paths[FLIGHTS_TABLE], FLIGHTS_TABLE),
         AIRPORTS_TABLE: write_table(airports, paths[AIRPORTS_TABLE], AIRPORTS_TABLE),
@@ -158,7 +168,7 @@ def car_rental_full_refresh(
     landed_listings = read_landed_file(spark, raw_root, LISTINGS, LISTING_SOURCE_HEADERS, ",")
     landed_states = read_landed_file(spark, raw_root, STATES, STATE_SOURCE_HEADERS, ";")
     rentals = car_rentals(landed_listings, landed_states)
-    path = posixpath.join(warehouse, RENTALS_TABLE)
+    path = new_version(warehouse, RENTALS_TABLE)
     count = write_table(rentals, path, RENTALS_TABLE)
     register_table(spark, RENTALS_TABLE, path, database)
     return _counts(spark, {RENTALS_TABLE: count})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablekit.operators.relational import observed
+from tablekit.session import fresh_path
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +82,8 @@ def write_table(df: DataFrame, path: str, name: str | None = None) -> int:
     """Replace a table directory with ``df`` and return the number of rows written.
 
     The row count is observed during the write itself, so the data is computed once.
-    A rerun replaces the directory; it never appends.
+    A rerun replaces the directory; it never appends.  Tables that others read while they
+    are replaced get a new directory each time (``new_version``) and are then registered.
     """
     counted, obs = observed(df, name or path)
     counted.write.mode("overwrite").parquet(path)
@@ -99,17 +102,26 @@ def read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def new_version(root: str, name: str) -> str:
+    """A new directory for the next version of a table, beside the earlier ones."""
+    return fresh_path(posixpath.join(root, name), "version")
+
+
 def register_table(spark: SparkSession, name: str, path: str, database: str | None = None) -> str:
     """Expose a Parquet directory as a catalog table ``[database.]name``.
 
-    The table is external: dropping it keeps the files.  Registration is repeated
-    safely and the cached file listing is refreshed so readers see the latest write.
+    The table is external: dropping it keeps the files.  A table that is there already is
+    pointed at the directory in one step, so readers find the old rows or the new ones.
+    Only if its columns have changed is it dropped and made again.
     """
     qualified = f"{database}.{name}" if database else name
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted(qualified)}")
-    spark.sql(f"CREATE TABLE {_quoted(qualified)} USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(qualified) and spark.table(qualified).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {_quoted(qualified)} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {_quoted(qualified)}")
+        spark.sql(f"CREATE TABLE {_quoted(qualified)} USING parquet LOCATION '{path}'")
     spark.catalog.refreshTable(qualified)
     return qualified
 
@@ -118,13 +130,15 @@ def _quoted(qualified: str) -> str:
     return ".".join(f"`{part}`" for part in qualified.split("."))
 
 
-def export_report(df: DataFrame, path: str) -> None:
-    """Write a small ranked result as one ordered UTF-8 CSV file with a header.
+def export_report(df: DataFrame, path: str) -> DataFrame:
+    """Write a small ranked result as one ordered UTF-8 CSV file with a header; return its rows.
 
-    Only for bounded results (a top-k report): the rows are brought into one task
-    so that the single output file keeps their order.
+    Only for bounded results (a top-k report): the rows are brought together, so that the
+    ranking is computed once and the single output file keeps its order.
     """
+    df = df.sparkSession.createDataFrame(df.collect(), df.schema)
     df.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    return df
 
 
 def run_sql(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:

@@ -4,23 +4,26 @@ Landing writes every field value as delivered (no trimming, re-casing or type
 change).  Flight extracts land one folder per extract file and delivery
 (``source_file=.../landed_at=...``); landing the same delivery again replaces only
 that folder, and a new delivery of a file lands beside the earlier ones.  Snapshot
-sources (airport list, listings, states) replace their earlier copy.  Each extract
-is read back on its own, so its columns bind by header name even when files list
-their columns in different orders.
+sources (airport list, listings, states) replace their earlier copy.  Extracts are
+read back with one scan for all files that share a header, so columns bind by header name
+even when files list them in different orders.
 """
 
 from __future__ import annotations
 
+import csv
+import functools
 import posixpath
-from datetime import datetime
 from collections.abc import Mapping
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.relational import stack
-from tablekit.sources.files import read_delimited
+from tablekit.sources.deliveries import BYTE_ORDER_MARK
+from tablekit.sources.files import all_text_schema, read_delimited
 
 FLIGHTS = "flights"
 AIRPORTS = "airports"
@@ -119,26 +122,41 @@ def landed_deliveries(spark: SparkSession, raw_root: str, sep: str = ";") -> dic
     return deliveries
 
 
+def _files_by_header(spark: SparkSession, files: list[str], headers: Mapping[str, str], sep: str) -> dict[tuple[str, ...], list[str]]:
+    """Files with the same header, in file order of its columns; one scan finds all header lines."""
+    line = F.col("value")
+    named = functools.reduce(lambda a, b: a & b, [line.contains(header) for header in headers.values()])
+    lines = spark.read.text(files).select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+    found = lines.where(named).groupBy("file").agg(F.min_by("value", "place").alias("header")).collect()
+    if len(found) < len(files):
+        raise ValueError(f"{len(files) - len(found)} landed files lack some of the headers {list(headers.values())}")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in found:
+        names = tuple(next(csv.reader([row["header"].lstrip(BYTE_ORDER_MARK)], delimiter=sep)))
+        groups.setdefault(names, []).append(unquote(row["file"]))
+    return groups
+
+
 def read_landed_extracts(spark: SparkSession, raw_root: str, headers: Mapping[str, str], sep: str = ";") -> DataFrame:
-    """Read the first landed delivery of every flight extract and stack them by name.
+    """Read the first landed delivery of every flight extract.
 
-    Each delivery is read on its own: its header names its columns, so a file whose
-    columns come in a different order still lands its values under the right names.
-    Adds ``source_file`` and ``landed_at``.
+    Columns bind by header name, so a file whose columns come in a different order still
+    lands its values under the right names.  Files with the same header are read in one scan,
+    however many there are.  Adds ``source_file`` and ``landed_at``.
     """
     first: dict[str, tuple[datetime, list[str]]] = {}
     for (name, landed), paths in landed_deliveries(spark, raw_root, sep).items():
         when = datetime.fromisoformat(landed)
         if name not in first or when < first[name][0]:
             first[name] = (when, paths)
+    files = sorted(path for _, paths in first.values() for path in paths)
     parts = []
-    for name, (when, paths) in sorted(first.items()):
-        raw = read_delimited(spark, sorted(paths), sep=sep)
-        bound = from_source_headers(raw, headers).select(
-            F.lit(name).alias("source_file"), F.lit(when).cast("timestamp_ntz").alias("landed_at"), "*"
-        )
-        parts.append(bound)
-    return stack(*parts)
+    for names, same in sorted(_files_by_header(spark, files, headers, sep).items()):
+        # The folders of a delivery give the last two columns.
+        schema = all_text_schema([*names, "source_file", "landed_at"])
+        raw = read_delimited(spark, sorted(same), sep=sep, schema=schema, basePath=posixpath.join(raw_root, FLIGHTS))
+        parts.append(from_source_headers(raw, {"source_file": "source_file", "landed_at": "landed_at", **headers}))
+    return stack(*parts).withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
 
 
 def read_landed_file(spark: SparkSession, raw_root: str, name: str, headers: Mapping[str, str], sep: str) -> DataFrame:

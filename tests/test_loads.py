@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablekit.jobs import common
-from tablekit.plans import modeling
+from tablekit.jobs import aviation, common
+from tablekit.jobs import rentals as rentals_jobs
+from tablekit.plans import aviation_reports, modeling
+from tablekit.plans import rentals as rental_plan
 from tablekit.plans.flights import FLIGHT_SOURCE_HEADERS, domestic_flights
-from tablekit.plans.loads import aviation_full_refresh, car_rental_full_refresh
+from tablekit.plans.loads import aviation_full_refresh, car_rental_full_refresh, write_newest_first
 from tablekit.plans.rentals import car_rentals
-from tablekit.sources.files import export_report, read_delimited, register_table, write_table
+from tablekit.sources.files import export_report, read_delimited, register_table, run_sql, write_table
 from tablekit.sources.jdbc import read_jdbc, write_jdbc
 from tablekit.sources.landing import land_flight_extracts, read_landed_extracts
 
@@ -186,7 +189,7 @@ def test_refresh_in_one_root_keeps_nothing_of_the_run_before(spark, data_root, s
     root = common.output_root(spark, None)
     load_jobs.aviation_refresh(spark, os.path.join(data_root, "sf0.001"), root)
     load_jobs.aviation_refresh(spark, sf001, root)
-    table = spark.read.parquet(common.table_path(root, "aeropuerto_tabla"))
+    table = spark.table(f"{common.database_of(root)}.aeropuerto_tabla")
     assert _bag(table) == _bag(aviation_jobs.domestic_flights_load(spark, sf001))
 
 
@@ -218,3 +221,54 @@ def test_rows_without_a_date_are_spread_and_come_last(spark):
     assert sum(r["none"] > 0 for r in files) >= 3
     dated = [r for r in files if r["high"]]
     assert all(a["low"] >= b["high"] for a, b in zip(dated, dated[1:]))
+
+
+def test_a_failed_load_leaves_the_old_table(spark, scratch, data_root):
+    sf, root = os.path.join(data_root, "sf0.001"), _fresh(scratch, "wh")
+    before = _bag(rentals_jobs.car_rentals_load(spark, sf, root))
+    broken = common.car_listings(spark, sf).withColumn("rating", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        car_rental_full_refresh(spark, broken, common.us_states(spark, sf), _fresh(scratch, "raw"), root, common.database_of(root))
+    assert _bag(spark.table(f"{common.database_of(root)}.car_rental_analytics")) == before
+
+
+def test_reports_rank_a_loaded_table_without_its_sources(spark, scratch, data_root):
+    sf, root = os.path.join(data_root, "sf0.001"), _fresh(scratch, "wh")
+    flights, rentals = aviation.domestic_flights_load(spark, sf, root), rentals_jobs.car_rentals_load(spark, sf, root)
+    nowhere = _fresh(scratch, "no-sources")
+    top = aviation.top_airlines_by_passengers(spark, nowhere, root).collect()
+    assert top == aviation.catalog_top_airlines(spark, nowhere, root).collect()
+    assert top == aviation_reports.top_airlines_by_passengers(flights).collect()
+    assert aviation.top_aircraft_by_flights(spark, nowhere, root).first()[1] == flights.groupBy("aeronave").count().agg(F.max("count")).first()[0]
+    assert rentals_jobs.top_models_by_rentals(spark, nowhere, root).collect() == rental_plan.top_models_by_rentals(rentals).collect()
+    assert rentals_jobs.bottom_states_by_rentals(spark, nowhere, root).collect() == rental_plan.bottom_states_by_rentals(rentals).collect()
+
+
+def test_sql_over_a_named_frame(spark):
+    frame = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    assert run_sql(spark, "SELECT max(v) FROM {numbers} WHERE k < {limit}", numbers=frame, limit="b").first()[0] == 1
+
+
+def test_written_flights_are_in_order_and_spread_evenly(spark, scratch):
+    # Made-up rows: most share one date, some have none.
+    rows = spark.range(4000).select(F.when(F.col("id") % 10 > 0, F.date_add(F.lit("2022-01-01"), F.when(F.col("id") % 3 == 0, F.col("id") % 7).otherwise(3).cast("int"))).alias("day"), "id")
+    path = _fresh(scratch, "ordered")
+    assert write_newest_first(rows, "day", path, "ordered") == 4000
+    parts = [[r.day for r in spark.read.parquet(os.path.join(path, f)).collect()] for f in sorted(os.listdir(path)) if f.endswith(".parquet")]
+    days = [str(day or "") for part in parts for day in part]
+    assert days == sorted(days, reverse=True)
+    assert len(parts) == 8 and max(map(len, parts)) < 700
+
+
+def test_extracts_with_the_same_header_are_read_in_one_scan(spark, scratch):
+    # Made-up lines in five files, two of which have their columns the other way round.
+    lines = spark.createDataFrame(
+        [(f"f{i}", 2, datetime(2022, 1, 1 + i), f"a;{i}", '"q"' if i else "") for i in range(5)],
+        "source_file string, source_line long, landed_at timestamp_ntz, fecha string, aeronave string",
+    )
+    raw, headers = _fresh(scratch, "raw"), {"fecha": "Fecha", "aeronave": "Aeronave"}
+    land_flight_extracts(lines.where("source_file < 'f3'"), raw, headers)
+    land_flight_extracts(lines.where("source_file >= 'f3'"), raw, dict(reversed(headers.items())))
+    landed = read_landed_extracts(spark, raw, headers)
+    assert _bag(landed.select("source_file", "landed_at", "fecha", "aeronave")) == _bag(lines.drop("source_line"))
+    assert landed._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 2
