@@ -12,7 +12,7 @@ from tablekit.jobs import common
 from tablekit.operators.relational import small_side
 from tablekit.plans import aviation_reports as reports
 from tablekit.plans import flight_quality as quality
-from tablekit.plans import flight_pairs, near_spellings, network, period_summaries
+from tablekit.plans import flight_pairs, near_spellings, network, period_summaries, traffic_breaks, transfers
 from tablekit.plans.flights import airport_details, domestic_flights, domestic_rows, first_deliveries, flights_with_airports
 from tablekit.plans.loads import (
     AIRPORTS_TABLE,
@@ -269,3 +269,13 @@ def airline_period_summaries(spark: SparkSession, source_dir: str, root: str | N
 def near_spelling_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airline names and aircraft codes one character apart, for a person to confirm."""
     return near_spellings.near_spellings(stored(near_spellings.counted_keys(_flights(spark, source_dir)), "near-spellings"))
+
+
+def airport_traffic_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of days on which each airport kept its level of passengers."""
+    return traffic_breaks.airport_traffic_breaks(reports.daily_passengers_by_airport(_flights(spark, source_dir)))
+
+
+def airport_transfer_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each airport would be a place to change planes on routes with the fewest hops."""
+    return transfers.transfer_importance(reports.route_passengers(_flights(spark, source_dir)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.jobs import common
 from tablekit.plans import deliveries as plan
+from tablekit.plans import transfers
 from tablekit.plans.flight_pairs import pair_reports
 from tablekit.plans.passenger_forecast import forecast_passengers
 from tablekit.sources.deliveries import LINE_COLUMNS, one_per_file, read_delivered_files
@@ -66,6 +67,11 @@ def reconstructed_flights(spark: SparkSession, source_dir: str, delivered: str |
     return pair_reports(plan.delivered_flights(lines, one_per_file(plan.extract_deliveries(lines))))
 
 
+def origin_destination_table(spark: SparkSession, source_dir: str, delivered: str | None = None) -> DataFrame:
+    """Monthly flights and passengers from each origin to each destination, with totals."""
+    return transfers.origin_destination_table(reconstructed_flights(spark, source_dir, delivered))
+
+
 def airline_passenger_forecast(
     spark: SparkSession, source_dir: str, root: str | None = None, delivered: str | None = None
 ) -> DataFrame:
