@@ -11,9 +11,11 @@
 4. Chains are extended on the words themselves, past edits, to the ends that score best.
    That gives the borders of the passage and the share of its words that agree; only then
    is it judged by its length.
-5. A passage can share its beginning with one of its two partners and its end with the
-   other, and be too short in either.  Stretches of shared seeds that no passage covers so
-   far are compared once more, by whole runs of the least length.
+5. Where others quote parts of a passage, its seeds may name only them as partners, and
+   each shares too little.  Stretches of shared seeds that no passage covers so far are
+   linked anew, by pairs of seeds that lie about ``min_words`` words apart: only documents
+   that share the stretch between hold both.
+6. What is still uncovered is compared by whole runs of the least length.
 """
 
 from __future__ import annotations
@@ -225,6 +227,7 @@ def _uncovered(held: DataFrame, passages: DataFrame) -> DataFrame:
     covers = passages.select("doc_id", F.col("start_word").alias("at"), F.col("end_word").alias("until")).unionByName(
         passages.select(F.col("other_id").alias("doc_id"), F.col("other_start").alias("at"), F.col("other_end").alias("until"))
     )
+    covers = covers.groupBy("doc_id", "at").agg(F.max("until").alias("until"))
     so_far = Window.partitionBy("doc_id").orderBy("at", F.asc_nulls_first("seed")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         held.select("doc_id", "at", "seed")
@@ -235,12 +238,13 @@ def _uncovered(held: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(rows: DataFrame, min_words: int) -> DataFrame:
-    """Seeds close enough to lie in one shared run of ``min_words`` words, with the ``start``
-    and ``end`` between which all such runs of their stretch lie."""
+def _stretches(rows: DataFrame, min_words: int, gap: int = WINDOW) -> DataFrame:
+    """Seeds at most ``gap`` words apart whose stretch can hold ``min_words`` shared words, with
+    the ``start`` and ``end`` between which these lie.  In an unchanged stretch, seeds are at
+    most ``WINDOW`` words apart."""
     order = Window.partitionBy("doc_id").orderBy("at")
     stretch = Window.partitionBy("doc_id", "stretch")
-    begins = F.coalesce((F.col("at") - F.lag("at").over(order) > WINDOW).cast("int"), F.lit(0))
+    begins = F.coalesce((F.col("at") - F.lag("at").over(order) > gap).cast("int"), F.lit(0))
     return (
         rows.withColumn("begins", begins)
         .withColumn("stretch", F.sum("begins").over(order))
@@ -303,28 +307,45 @@ def _exact_passages(texts: DataFrame, held: DataFrame, passages: DataFrame, min_
     )
 
 
-def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY) -> DataFrame:
-    """Passages of at least ``min_words`` words that a document shares with another one.
-
-    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored, and so are rows
-    with a null id or text.  Returns one row per passage and partner: ``doc_id``,
-    ``start_word`` and ``end_word`` (from 0, end exclusive), ``other_id``, ``other_start`` and
-    ``other_end`` in that document, and ``identity``, the share of words that agree.  Every
-    run of ``min_words`` words that a document shares word for word with another one overlaps
-    such a passage, of which the document is one side.  Only stretches that repeat a single
-    word may go unreported beside other passages of their document.
-    """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    rows = stored(texts.mapInPandas(_seed_rows(min_words), "doc_id long, at long, seed long"), "passages")
+def _held(rows: DataFrame) -> DataFrame:
+    """Seeds that several documents hold, with the smallest and largest of their ids."""
     shared = rows.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    held = stored(rows.join(shared, "seed"), "passages")
+    return stored(rows.join(shared, "seed"), "passages")
+
+
+def _matches(held: DataFrame, asking: DataFrame) -> DataFrame:
+    """Places that the documents ``asking`` share with the two partners that each seed names."""
     partners = held.where("doc_id = low OR doc_id = high").groupBy("seed", F.col("doc_id").alias("other_id")).agg(F.min("at").alias("other_at"))
-    matches = (
-        held.select("seed", "doc_id", "at", F.explode(F.array("low", "high")).alias("other_id"))
+    return (
+        asking.select("seed", "doc_id", "at", F.explode(F.array("low", "high")).alias("other_id"))
         .where("doc_id != other_id")
         .join(partners, ["seed", "other_id"])
         .select("doc_id", "other_id", "at", "other_at")
     )
+
+
+def _spanning(held: DataFrame, left: DataFrame, min_words: int) -> DataFrame:
+    """Pairs of seeds as far apart as the outer seeds of a passage, each named as a seed of its own.
+
+    Considers the seeds in ``left`` in all documents that hold them.  Both ends of a pair get
+    a row, so that the pair gives two matches.
+    """
+    nearest = min_words - SHINGLE_WORDS - 2 * (WINDOW - 1)
+    ahead = Window.partitionBy("doc_id").orderBy("at").rangeBetween(max(nearest, 1), max(min_words, 1))
+    pairs = (
+        held.join(small_side(left.select("seed").distinct()), "seed", "left_semi")
+        .withColumn("far", F.collect_list(F.struct("at", "seed")).over(ahead))
+        .select("doc_id", "at", "seed", F.explode("far").alias("far"))
+    )
+    ends = F.array(
+        F.struct(F.col("at"), F.xxhash64("seed", "far.seed", F.lit(0)).alias("seed")),
+        F.struct(F.col("far.at").alias("at"), F.xxhash64("seed", "far.seed", F.lit(1)).alias("seed")),
+    )
+    return pairs.select("doc_id", F.explode(ends).alias("end")).select("doc_id", "end.*")
+
+
+def _aligned_passages(texts: DataFrame, matches: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    """Passages around the chains of ``matches``, long and alike enough."""
     chains = stored(
         matches.repartition("doc_id").sortWithinPartitions("doc_id", "other_id", "at").mapInPandas(
             _chains(min_words), "doc_id long, other_id long, start long, end long, other_start long, other_end long"
@@ -348,7 +369,7 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_identi
     one, two = slices.where("side = 0").drop("side"), slices.where("side = 1").drop("side")
     two = two.select("link", *[F.col(c).alias(f"{c}_1") for c in ("lead", "tail", "words")])
     aligned = one.join(two, "link").mapInPandas(_aligned, "link long, left long, left_1 long, right long, right_1 long, identity double")
-    passages = stored(
+    return stored(
         chains.join(aligned, "link")
         .select(
             "doc_id",
@@ -363,4 +384,25 @@ def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_identi
         .distinct(),
         "passages",
     )
+
+
+def shared_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY) -> DataFrame:
+    """Passages of at least ``min_words`` words that a document shares with another one.
+
+    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored, and so are rows
+    with a null id or text.  Returns one row per passage and partner: ``doc_id``,
+    ``start_word`` and ``end_word`` (from 0, end exclusive), ``other_id``, ``other_start`` and
+    ``other_end`` in that document, and ``identity``, the share of words that agree.  Every
+    run of ``min_words`` words that a document shares word for word with another one overlaps
+    such a passage, of which the document is one side.  Only stretches that repeat a single
+    word may go unreported beside other passages of their document.
+    """
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    held = _held(stored(texts.mapInPandas(_seed_rows(min_words), "doc_id long, at long, seed long"), "passages"))
+    passages = _aligned_passages(texts, _matches(held, held), min_words, min_identity)
+    left = stored(_stretches(_uncovered(held, passages), min_words, MAX_GAP), "passages")
+    pairs = _held(_spanning(held, left, min_words))
+    asking = pairs.join(small_side(left.select("doc_id").distinct()), "doc_id", "left_semi")
+    further = _aligned_passages(texts, _matches(pairs, asking).distinct(), min_words, min_identity)
+    passages = stored(passages.unionByName(further).distinct(), "passages")
     return passages.unionByName(_exact_passages(texts, held, passages, min_words))

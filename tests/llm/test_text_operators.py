@@ -205,6 +205,34 @@ def test_edited_passage_is_found_when_its_beginning_has_other_partners(spark):
     assert {(r["doc_id"], r["other_id"]) for r in got} == {(1, 2), (2, 1)}
 
 
+def test_edited_passage_is_found_when_others_quote_both_halves(spark):
+    passage = prose(700, 90)
+    twice = [f"new{i}" if i in (30, 60) else word for i, word in enumerate(passage)]
+    parts = [passage[:45], passage[45:], passage, twice, passage[:45], passage[45:]]
+    rows = [(i, " ".join(prose(710 + i, 30) + part + prose(720 + i, 30))) for i, part in enumerate(parts)]
+    got = fuzzy_passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"], r["start_word"], r["end_word"]) for r in got} == {(2, 3, 30, 120), (3, 2, 30, 120)}
+
+
+def test_most_edited_passages_are_found_among_widely_quoted_phrases(spark):
+    """Each passage is in two documents, one in twenty words replaced; its parts, too short to
+    be passages, are each in six others with smaller and larger ids."""
+    rng = random.Random(8)
+    rows, want = [], set()
+    for n in range(40):
+        passage = prose(1000 + n, rng.randrange(60, 120))
+        other = [f"new{i}" if rng.random() < 0.05 else word for i, word in enumerate(passage)]
+        quotes = [passage[at : at + 40] for at in range(0, len(passage), 25)] * 6
+        ids = [1000 * i + n for i in range(len(quotes) + 2)]
+        middle = len(quotes) // 2
+        parts = quotes[:middle] + [passage, other] + quotes[middle:]
+        rows += [(i, " ".join(prose(50_000 + i, 20) + part + prose(90_000 + i, 20))) for i, part in zip(ids, parts)]
+        want |= {(ids[middle], ids[middle + 1])}
+    got = fuzzy_passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {(r["doc_id"], r["other_id"]) for r in got if r["doc_id"] < r["other_id"]}
+    assert found <= want and len(found) >= 0.9 * len(want)
+
+
 def test_bit_parallel_distance():
     rng = random.Random(4)
     for _ in range(60):
