@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.jobs import common
-from tablekit.plans import listing_places, modeling
+from tablekit.plans import comparable_listings, listing_places, modeling
 from tablekit.plans import rentals as plan
 from tablekit.plans.loads import RENTALS_TABLE, load_car_rentals
 from tablekit.sources.files import export_report, new_version, read_delimited, register_table
@@ -127,3 +127,8 @@ def host_concentration_by_state(spark: SparkSession, source_dir: str) -> DataFra
 def listing_location_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listings by the state they name and the state whose shape they lie in."""
     return listing_places.listing_location_check(common.car_listings(spark, source_dir), common.us_states(spark, source_dir))
+
+
+def comparable_listing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vehicle's daily rate beside that of the nearest similar vehicles of other hosts."""
+    return comparable_listings.comparable_listing_rates(common.car_listings(spark, source_dir))
