@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.jobs import common
 from tablekit.plans import deliveries as plan
-from tablekit.plans import transfers
+from tablekit.plans import figure_revisions, transfers
 from tablekit.plans.flight_pairs import pair_reports
 from tablekit.plans.passenger_forecast import forecast_passengers
 from tablekit.sources.deliveries import LINE_COLUMNS, one_per_file, read_delivered_files
-from tablekit.sources.files import read_table
+from tablekit.sources.files import new_version, read_table, register_table, write_table
 
 EXTRACT_LINES = "extract_lines"
 LISTING_LINES = "listing_lines"
@@ -79,3 +79,15 @@ def airline_passenger_forecast(
     lines = _lines(spark, source_dir, EXTRACT_LINES, delivered)
     flights = plan.delivered_flights(lines, one_per_file(plan.extract_deliveries(lines)))
     return forecast_passengers(flights, common.output_root(spark, root))
+
+
+def published_figure_revisions(
+    spark: SparkSession, source_dir: str, root: str | None = None, delivered: str | None = None
+) -> DataFrame:
+    """Bring the table of monthly airline figures up to date; return what redeliveries changed in it."""
+    root = common.output_root(spark, root)
+    changes = figure_revisions.stored_changes(_lines(spark, source_dir, EXTRACT_LINES, delivered))
+    path = new_version(root, figure_revisions.FIGURES_TABLE)
+    write_table(figure_revisions.monthly_figures(changes), path, figure_revisions.FIGURES_TABLE)
+    register_table(spark, figure_revisions.FIGURES_TABLE, path, common.database_of(root))
+    return figure_revisions.revisions(changes)
