@@ -7,10 +7,10 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.jobs import common
-from tablekit.plans import comparable_listings, listing_places, modeling
+from tablekit.plans import comparable_listings, listing_places, modeling, rate_estimates
 from tablekit.plans import rentals as plan
 from tablekit.plans.loads import RENTALS_TABLE, load_car_rentals
-from tablekit.sources.files import export_report, new_version, read_delimited, register_table
+from tablekit.sources.files import export_report, new_version, read_delimited, register_table, write_table
 from tablekit.sources.landing import LISTINGS, land_file
 
 
@@ -132,3 +132,11 @@ def listing_location_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def comparable_listing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every vehicle's daily rate beside that of the nearest similar vehicles of other hosts."""
     return comparable_listings.comparable_listing_rates(common.car_listings(spark, source_dir))
+
+
+def listing_rate_estimates(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Fit the model of fair daily rates, keep its table for scoring new listings, and judge every listing."""
+    listings = common.car_listings(spark, source_dir)
+    path = common.table_path(common.output_root(spark, root), rate_estimates.MODEL_TABLE)
+    write_table(rate_estimates.fit_rate_factors(listings), path, rate_estimates.MODEL_TABLE)
+    return rate_estimates.estimate_rates(listings, spark.read.parquet(path))
