@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.jobs import common
 from tablekit.plans import deliveries as plan
-from tablekit.plans import figure_revisions, transfers
+from tablekit.plans import figure_revisions, rental_publication, transfers
 from tablekit.plans.flight_pairs import pair_reports
 from tablekit.plans.passenger_forecast import forecast_passengers
 from tablekit.sources.deliveries import LINE_COLUMNS, one_per_file, read_delivered_files
@@ -91,3 +91,15 @@ def published_figure_revisions(
     write_table(figure_revisions.monthly_figures(changes), path, figure_revisions.FIGURES_TABLE)
     register_table(spark, figure_revisions.FIGURES_TABLE, path, common.database_of(root))
     return figure_revisions.revisions(changes)
+
+
+def rental_table_publication(
+    spark: SparkSession, source_dir: str, root: str | None = None, delivered: str | None = None
+) -> DataFrame:
+    """Publish the rental table of the last successful midnight run; return all runs.
+
+    Meant to run daily with a fixed ``root``, under which readers find the table by name.
+    """
+    root = common.output_root(spark, root)
+    lines = _lines(spark, source_dir, LISTING_LINES, delivered)
+    return rental_publication.publish_rentals(lines, common.us_states(spark, source_dir), root, common.database_of(root))

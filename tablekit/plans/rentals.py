@@ -87,18 +87,23 @@ def _rows() -> Column:
     return F.count(F.lit(1))
 
 
-def listings_with_states(listings: DataFrame, states: DataFrame) -> DataFrame:
+def listings_with_states(listings: DataFrame, states: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Conformed listings left-joined to state names, before any row is dropped.
 
     The state list is a small dimension; the planner broadcasts it by its size.
     """
-    joined = lookup(conform(listings, LISTING_CONTRACT), conform(states, STATE_CONTRACT), "state_id1", "state_id2")
-    return align(joined, RENTAL_COLUMNS)
+    joined = lookup(conform(listings, LISTING_CONTRACT, carry), conform(states, STATE_CONTRACT), "state_id1", "state_id2")
+    return align(joined, [*RENTAL_COLUMNS, *carry])
 
 
-def car_rentals(listings: DataFrame, states: DataFrame, excluded_state: str = EXCLUDED_STATE) -> DataFrame:
-    """The rental analytics table: rated listings in known states other than the excluded one."""
-    joined = listings_with_states(listings, states)
+def car_rentals(
+    listings: DataFrame, states: DataFrame, excluded_state: str = EXCLUDED_STATE, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """The rental analytics table: rated listings in known states other than the excluded one.
+
+    Listing columns named in ``carry`` are kept after the table's own.
+    """
+    joined = listings_with_states(listings, states, carry)
     return keep(joined, F.col("rating").isNotNull(), F.col("state_name").isNotNull(), F.col("state_name") != excluded_state)
 
 
