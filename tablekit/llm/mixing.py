@@ -20,6 +20,8 @@ from tablekit.session import stored
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 50_000_000
+# Bounds a shard of a source whose texts are tiny or empty.
+SHARD_ROWS = 1_000_000
 MAX_PASSES = 2
 
 
@@ -107,12 +109,13 @@ def mix_sources(
         ),
         "mixing",
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
     weighted = totals.alias("t").join(weights.alias("w"), F.expr("t.source <=> w.source")).select("t.*", "weight")
     aimed = targets(weighted, share)
     blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words).cast("long")
     aimed = apportion(aimed, "target", blocks, [], ["source"]).withColumnRenamed("quota", "_blocks")
-    aimed = small_side(aimed.withColumn("_shards", F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))))
+    shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.ceil(F.col("_rows") / SHARD_ROWS))
+    aimed = small_side(aimed.withColumn("_shards", shards).drop("_rows"))
 
     dealt = sized.alias("d").join(aimed.alias("s"), F.expr("d.source <=> s.source")).select(
         "d.*", "source_size", "target", "_blocks", F.pmod(F.xxhash64("place"), "_shards").alias("shard")
