@@ -8,8 +8,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tablekit.session import stored_with_count
+from tablekit.session import stored_with
 
 log = logging.getLogger(__name__)
 
@@ -47,17 +48,36 @@ def fits_broadcast(df: DataFrame, rows: int, max_bytes: int = BROADCAST_MAX_BYTE
     return rows * row_bytes(df) <= max_bytes
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """Bytes that a value takes in a broadcast table; those of texts and arrays as they are."""
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 8
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind.fields), F.lit(8).cast("long"))
+    if isinstance(kind, MapType):
+        return _value_bytes(F.map_keys(value), ArrayType(kind.keyType)) + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        inside = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _value_bytes(item, kind.elementType))
+        return F.coalesce(inside, F.lit(0).cast("long")) + 8
+    return F.lit(8).cast("long")
+
+
+def table_bytes(df: DataFrame) -> Column:
+    """Aggregate that gives the size of ``df`` as a broadcast table."""
+    return F.sum(sum((_value_bytes(df[f"`{f.name}`"], f.dataType) for f in df.schema.fields), F.lit(ROW_OVERHEAD_BYTES).cast("long")))
+
+
 def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark a computed side for broadcast only after checking its size.
 
     The side is computed once and written to the session's shared checkpoint folder,
-    with its rows counted during that write, so the size check and the join read the
+    with its values measured during that write, so the size check and the join read the
     same rows, no executor memory is held for it, and a lost executor does not force
     recomputing it.  Beyond the bound it is returned unmarked, and the planner uses a
     shuffle join (with adaptive skew handling) instead.
     """
-    written, rows = stored_with_count(df, "small-sides")
-    return F.broadcast(written) if fits_broadcast(written, rows, max_bytes) else written
+    written, size = stored_with(df, "small-sides", table_bytes(df))
+    return F.broadcast(written) if size <= max_bytes else written
 
 
 def lookup(fact: DataFrame, dim: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -55,17 +55,22 @@ def fresh_path(root: str, prefix: str) -> str:
     return os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
-def stored_with_count(df: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Compute ``df`` once into the shared checkpoint folder; the written copy and its row count.
+def stored_with(df: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int]:
+    """Compute ``df`` once into the shared checkpoint folder; the written copy and a whole number.
 
     Plans that continue from the copy have a short lineage, know its size, and survive
-    the loss of executors because the files lie on shared storage.  The rows are counted
-    while they are written.
+    the loss of executors because the files lie on shared storage.  The number is an
+    aggregate over the rows, taken while they are written; 0 if there are none.
     """
     path = fresh_path(f"{checkpoint_root(df.sparkSession)}/{label}", "part")
     seen = Observation(os.path.basename(path))
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), int(seen.get["rows"] or 0)
+    df.observe(seen, measure.alias("measure")).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), int(seen.get["measure"] or 0)
+
+
+def stored_with_count(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Compute ``df`` once into the shared checkpoint folder; the written copy and its row count."""
+    return stored_with(df, label, F.count(F.lit(1)))
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

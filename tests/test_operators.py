@@ -43,6 +43,15 @@ def test_rank_desc_matches_brute_force(spark):
             assert got[i] == 1 + sum(1 for _, w in values if w is not None and w > v)
 
 
+def test_long_values_count_in_full_for_a_broadcast(spark):
+    """Ten rows are few, but their arrays and texts are long."""
+    rows = spark.range(10).withColumns({"spans": F.expr("transform(sequence(1, 1000), i -> struct(i, 'four'))"), "note": F.repeat(F.lit("x"), 5000)})
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert not hinted(relational.small_side(rows, max_bytes=100_000)) and hinted(relational.small_side(rows, max_bytes=1_000_000))
+    assert not hinted(relational.small_side(rows.select("note"), max_bytes=40_000))
+    assert hinted(relational.small_side(rows.where("false"), max_bytes=0)) and hinted(relational.small_side(rows.select("id"), max_bytes=400))
+
+
 def test_small_side_beyond_its_bound_is_not_broadcast(spark):
     facts = spark.range(1000).withColumn("k", F.col("id") % 10)
     dim = spark.range(10).withColumnRenamed("id", "k").withColumn("name", F.concat(F.lit("n"), F.col("k")))
