@@ -3,7 +3,7 @@ redeliveries, late lines and airport codes the registry does not know."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import as_int, as_int_or_zero, parse_date
@@ -69,11 +69,23 @@ def flight_bad_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def _content_digest() -> Column:
+    """SHA-256 of all business columns; each text comes with its length, so no two lines read the same."""
+    texts = [F.coalesce(F.concat(F.octet_length(name).cast("string"), F.lit(":"), name), F.lit("-")) for name in FLIGHT_BUSINESS_COLUMNS]
+    return F.unhex(F.sha2(F.concat(*texts), 256))
+
+
 def copied_flight_lines(lines: DataFrame) -> DataFrame:
-    """Groups of two or more lines of one extract equal in all business columns."""
+    """Groups of two or more lines of one extract equal in all business columns.
+
+    Only a digest of each line's content is shuffled.  Few lines have a copy in the same task, so
+    they are dealt out before they are counted, which needs no memory on the sending side.
+    """
     return (
-        distinct_lines(lines)
-        .groupBy("source_file", *FLIGHT_BUSINESS_COLUMNS)
+        distinct_lines(lines.select("source_file", "source_line", "landed_at", _content_digest().alias("_content")))
+        .select("source_file", "source_line", "_content")
+        .repartition("source_file", "_content")
+        .groupBy("source_file", "_content")
         .agg(F.min("source_line").alias("primera_linea"), _rows().alias("copias"))
         .where(F.col("copias") >= 2)
         .select("source_file", "primera_linea", "copias")

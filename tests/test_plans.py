@@ -9,7 +9,8 @@ import pytest
 from tablekit.jobs import common
 from tablekit.plans import aviation_reports as reports
 from tablekit.plans import rentals as rental_plan
-from tablekit.plans.flights import domestic_flights
+from tablekit.plans.flight_quality import copied_flight_lines
+from tablekit.plans.flights import FLIGHT_BUSINESS_COLUMNS, domestic_flights
 
 
 def plan_text(df) -> str:
@@ -69,3 +70,14 @@ def test_top_hosts_are_limited_before_the_shuffle(sources):
     df.collect()
     plan = plan_text(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_copied_lines_are_found_without_moving_their_texts(spark):
+    texts = {2: ["a", "b", None], 3: ["ab", "", None], 4: ["a", "b", ""], 5: ["a", "b", None], 6: [None, "a", "b"]}
+    rows = [("f", n, *some, *["x"] * 8) for n, some in texts.items()] + [("g", 2, *texts[2], *["x"] * 8)]
+    schema = ", ".join(["source_file string", "source_line long", *[f"{name} string" for name in FLIGHT_BUSINESS_COLUMNS]])
+    lines = spark.createDataFrame(rows, schema).selectExpr("*", "timestamp_ntz'2022-01-01 00:00:00' AS landed_at")
+    found = copied_flight_lines(lines)
+    assert [tuple(r) for r in found.collect()] == [("f", 2, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "aerolinea_nombre" in line]
