@@ -38,6 +38,8 @@ def test_importance_equals_all_shortest_routes(spark, n, m):
     frame = spark.createDataFrame([*pairs, ("A0", "A0")], "extremo_a string, extremo_b string")
     got = {r.aeropuerto: r.intermediacion for r in transfer_importance(frame).collect()}
     assert got == pytest.approx(expected)
+    in_blocks = {r.aeropuerto: r.intermediacion for r in transfer_importance(frame, block=5).collect()}
+    assert in_blocks == pytest.approx(expected)
 
 
 def test_totals_of_origins_and_destinations(spark):
