@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.relational import stack
@@ -30,6 +30,8 @@ AIRPORTS = "airports"
 LISTINGS = "listings"
 STATES = "states"
 MANIFEST = "_manifest"
+# Lines of a delivery that are landed by one task.
+STRETCH_LINES = 100_000
 
 
 def _csv_writer(df: DataFrame, sep: str):
@@ -67,6 +69,20 @@ def flight_deliveries(lines: DataFrame) -> DataFrame:
     return latest.select("source_file", "data_lines", "landed_at")
 
 
+def _as_one_text(names: list[str]) -> tuple[Column, list[Column], list[Column]]:
+    """Columns joined to one text ``_text``, their lengths, and how to get them back from these.
+
+    Rows that are moved and sorted take about half the room this way.
+    """
+    joined = F.concat(*[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names])
+    lengths = [F.char_length(F.col(name).cast("string")).alias(f"_{name}") for name in names]
+    start, values = F.lit(1), []
+    for name in names:
+        values.append(F.substring("_text", start, F.col(f"_{name}")))
+        start = start + F.coalesce(F.col(f"_{name}"), F.lit(0))
+    return joined, lengths, values
+
+
 def land_flight_extracts(lines: DataFrame, raw_root: str, headers: Mapping[str, str]) -> DataFrame:
     """Land every delivery of every flight extract and return the manifest.
 
@@ -76,9 +92,12 @@ def land_flight_extracts(lines: DataFrame, raw_root: str, headers: Mapping[str,
     to the landed files.
     """
     keys = ["source_file", "landed_at"]
-    # No shuffle: each task writes its own lines of each delivery, in line order.
-    body = lines.select(*keys, "source_line", *headers.keys()).sortWithinPartitions(*keys, "source_line")
-    out = body.select(*keys, *[F.col(n).alias(h) for n, h in headers.items()])
+    # Lines are sorted in memory, so a task gets some stretches of lines, not all that one scan reads.
+    stretch = F.floor(F.col("source_line") / STRETCH_LINES)
+    joined, lengths, values = _as_one_text(list(headers))
+    dealt = lines.select(*keys, "source_line", joined.alias("_text"), *lengths).repartition(*keys, stretch)
+    body = dealt.sortWithinPartitions(*keys, "source_line")
+    out = body.select(*keys, *[value.alias(header) for value, header in zip(values, headers.values())])
     (
         _csv_writer(out, ";")
         .mode("overwrite")

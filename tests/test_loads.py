@@ -19,7 +19,7 @@ from tablekit.plans.loads import aviation_full_refresh, car_rental_full_refresh,
 from tablekit.plans.rentals import car_rentals
 from tablekit.sources.files import export_report, read_delimited, register_table, run_sql, write_table
 from tablekit.sources.jdbc import read_jdbc, write_jdbc
-from tablekit.sources.landing import land_flight_extracts, read_landed_extracts
+from tablekit.sources.landing import land_flight_extracts, landed_deliveries, read_landed_extracts
 
 
 def _fresh(scratch: str, name: str) -> str:
@@ -272,3 +272,20 @@ def test_extracts_with_the_same_header_are_read_in_one_scan(spark, scratch):
     landed = read_landed_extracts(spark, raw, headers)
     assert _bag(landed.select("source_file", "landed_at", "fecha", "aeronave")) == _bag(lines.drop("source_line"))
     assert landed._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 2
+
+
+def test_long_deliveries_are_landed_in_stretches(spark, scratch):
+    raw = _fresh(scratch, "stretches")
+    texts = [f"'{name}; \"é\"' AS {name}" for name in FLIGHT_SOURCE_HEADERS]
+    texts[0], texts[1], texts[2] = "NULL AS fecha", "'' AS hora_utc", "concat(' ', id, ' ') AS clase_vuelo"
+    lines = spark.range(0, 2_000_000, 50_000, 1).selectExpr("'f' AS source_file", "id AS source_line", "timestamp_ntz'2022-01-01 00:00:00' AS landed_at", *texts)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join such small stretches again
+    try:
+        land_flight_extracts(lines, raw, FLIGHT_SOURCE_HEADERS)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    files = [file for found in landed_deliveries(spark, raw).values() for file in found]
+    assert len(files) > 1
+    landed = read_landed_extracts(spark, raw, FLIGHT_SOURCE_HEADERS)
+    assert sorted(map(str, landed.select(*FLIGHT_SOURCE_HEADERS).collect())) == sorted(map(str, lines.select(*FLIGHT_SOURCE_HEADERS).collect()))
