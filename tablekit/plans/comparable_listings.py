@@ -4,105 +4,171 @@ The nearest neighbours are found on places (one vehicle type at one pair of coor
 number of vehicles on one spot counts as one.
 
 1. A place is a point on the unit sphere, which lies in a cube; a straight line through the sphere
-   grows with the way over ground, so no date line or pole needs care.  Cubes of one size are
-   compared first, then the quarter-sized cubes in those that remain.
-2. How many vehicles of other hosts surely lie within some reach follows from counts per cube.
-   Cubes beyond the reach that holds enough are dropped, and cubes with few places left beside
-   them need no further cutting.
-3. Only the remaining pairs of places are measured.  For each host at a place, the nearest places
-   with enough vehicles of others count, with all their vehicles.
-
-Work grows with the number of places, not with its square, and no list of a place's vehicles is
-ever held in memory: rates are counted per place and value.
+   grows with the way over ground, so no date line or pole needs care.  The cube is cut into
+   smaller and smaller parts until each holds few places.
+2. Each part tells how far its hosts must look at most to find enough vehicles of others.
+3. Places of other parts within this reach are handed to the part, and the comparables of all its
+   vehicles are found there at once.
+
+Work and moved data grow with the number of places, not with the pairs that are compared.
 """
 
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekit.plans.aviation_reports import great_circle_km
+from tablekit.operators.relational import small_side
 from tablekit.session import stored
 
 NEIGHBOURS = 10
-# Places that may remain around a cube when its places are compared one by one.
-ENOUGH_PLACES = 200
-# The cube is cut into 4 ** level parts a side; the last parts are 12 m wide.
-LAST_LEVEL = 10
+# Places that a part may hold before it is cut further.
+ENOUGH_PLACES = 2000
+# The cube is cut into 4 ** level parts a side; the last parts are 200 m wide.
+LAST_LEVEL = 8
 VEHICLE = ["owner_id", "vehicle_type", "vehicle_make", "vehicle_model", "vehicle_year", "rate_daily"]
+SPOT = ["kind", "latitude", "longitude"]
 AXES = ("x", "y", "z")
 # Allows for rounding when squared lengths are compared.
 SLACK = 1e-12
+EARTH_KM = 6371.0
+# Pairs of a host and a place that are compared at once.
+BLOCK_PAIRS = 1_000_000
 
 
 def _cube(level: int) -> Column:
-    """Number of the part of the cube in which a point lies."""
+    """Number of the part of the cube in which a point lies, different for each level."""
     parts = 4**level
     at = [F.least(F.floor((F.col(axis) + 1) / 2 * parts), F.lit(parts - 1)).cast("long") for axis in AXES]
-    return at[0] + F.shiftleft(at[1], 20) + F.shiftleft(at[2], 40)
-
-
-def _cubes(hosts: DataFrame, level: int) -> DataFrame:
-    """Cubes that hold places, with the corners of their contents, the number of places, and how many
-    vehicles of others any host finds there at least."""
-    corners = [f(axis).alias(f"{name}_{axis}") for axis in AXES for name, f in (("low", F.min), ("high", F.max))]
-    return (
-        hosts.groupBy("kind", _cube(level).alias("cube"), _cube(max(level - 1, 0)).alias("parent"), "owner_id")
-        .agg(F.sum("vehicles").alias("own"), F.sum("first").alias("places"), *corners)
-        .groupBy("kind", "cube", "parent")
-        .agg(
-            (F.sum("own") - F.max("own")).alias("others"),
-            F.sum("places").alias("places"),
-            *[f(f"{name}_{axis}").alias(f"{name}_{axis}") for axis in AXES for name, f in (("low", F.min), ("high", F.max))],
-        )
-    )
+    return at[0] + F.shiftleft(at[1], 17) + F.shiftleft(at[2], 34) + F.lit(level << 52)
 
 
-def _reach(axis: str) -> tuple[Column, Column]:
-    """Least and greatest distance along an axis between the contents of two cubes."""
-    one, two = ([F.col(f"{side}.{name}_{axis}") for name in ("low", "high")] for side in ("a", "b"))
-    return F.greatest(F.lit(0.0), two[0] - one[1], one[0] - two[1]), F.greatest(two[1] - one[0], one[1] - two[0])
-
-
-def _close_places(places: DataFrame, hosts: DataFrame, neighbours: int, enough_places: int) -> DataFrame:
-    """Pairs of places (``place``, ``near``) that hold all neighbours of every vehicle."""
-    found, pairs = [], None
-    for level in range(LAST_LEVEL + 1):
-        cubes = stored(_cubes(hosts, level), "comparable-listings")
-        a, b = cubes.alias("a"), cubes.alias("b")
-        if pairs is None:
-            met = a.join(b, F.col("a.kind") == F.col("b.kind")).withColumn("bound", F.lit(float("inf")))
-        else:
-            met = (
-                pairs.alias("p")
-                .join(a, (F.col("p.kind") == F.col("a.kind")) & (F.col("p.cube") == F.col("a.parent")))
-                .join(b, (F.col("p.kind") == F.col("b.kind")) & (F.col("p.near") == F.col("b.parent")))
-            )
-        least, most = zip(*map(_reach, AXES))
-        squared = lambda parts: functools.reduce(lambda s, t: s + t, [p * p for p in parts])
-        around = Window.partitionBy("kind", "cube")
-        met = (
-            met.select("a.kind", "a.cube", F.col("b.cube").alias("near"), "b.others", "b.places", "bound", squared(least).alias("least"), squared(most).alias("most"))
-            .withColumn("within", F.sum("others").over(around.orderBy("most")))
-            .withColumn("bound", F.least("bound", F.min(F.when(F.col("within") >= neighbours, F.col("most"))).over(around)))
-            .where(F.col("least") <= F.col("bound") + SLACK)
-            .withColumn("done", (F.sum("places").over(around) <= enough_places) | F.lit(level == LAST_LEVEL))
-        )
-        met = stored(met.select("kind", "cube", "near", "bound", "done"), "comparable-listings")
-        at = places.select("kind", "place", _cube(level).alias("cube"))
-        found.append(
-            met.where("done")
-            .join(at, ["kind", "cube"])
-            .select("kind", "place", F.col("near").alias("cube"))
-            .join(at.withColumnRenamed("place", "near"), ["kind", "cube"])
-            .select("place", "near")
-        )
-        pairs = met.where("NOT done")
-        if pairs.isEmpty():
+def _in_parts(hosts: DataFrame, enough_places: int) -> DataFrame:
+    """Hosts with the ``part`` in which their place lies."""
+    placed = hosts.withColumn("part", _cube(0))
+    for level in range(1, LAST_LEVEL + 1):
+        sizes = placed.groupBy("kind", "part").agg(F.count(F.lit(1)).alias("hosts")).where(F.col("hosts") > enough_places)
+        large = small_side(sizes.select("kind", "part", F.lit(True).alias("large")))
+        if large.isEmpty():
             break
-    return functools.reduce(DataFrame.unionByName, found)
+        placed = placed.join(large, ["kind", "part"], "left").withColumn("part", F.when(F.col("large"), _cube(level)).otherwise(F.col("part"))).drop("large")
+    return placed
+
+
+def _candidates(rows: pd.DataFrame, neighbours: int) -> Iterator[tuple]:
+    """For some asking hosts at a time: their rows, and the places that may hold their comparables.
+
+    Yields the rows, pairs of a row's position and a place, the vehicles of others there, and for
+    each row the squared length that holds enough of them (infinite if there are too few).
+    """
+    place, points = rows["place"].to_numpy(), rows.groupby("place")[list(AXES)].first().to_numpy()
+    vehicles = np.bincount(place, rows["vehicles"])
+    by_owner = rows.groupby("owner_id").indices
+    asking = np.flatnonzero(rows["asks"])
+    owners, own = rows["owner_id"].to_numpy(), rows["vehicles"].to_numpy()
+    size = max(1, BLOCK_PAIRS // len(points))
+    for start in range(0, len(asking), size):
+        some = asking[start : start + size]
+        others = np.repeat(vehicles[None, :], len(some), axis=0)
+        for i, row in enumerate(some):
+            mine = by_owner[owners[row]]
+            others[i, place[mine]] -= own[mine]
+        squared = np.where(others > 0, 2 - 2 * points[place[some]] @ points.T, np.inf)
+        # Each place left has a vehicle of others, so as many places as neighbours are enough.
+        last = min(neighbours, len(points)) - 1
+        reach = np.partition(squared, last, axis=1)[:, last]
+        few = np.flatnonzero(np.isinf(reach) | (last + 1 < neighbours))
+        within = reach.copy()
+        within[few] = np.inf
+        reach[few] = np.where(others[few].sum(axis=1) >= neighbours, np.where(np.isinf(squared[few]), 0, squared[few]).max(axis=1), np.inf)
+        asks, near = np.nonzero((squared <= within[:, None] + SLACK) & (others > 0))
+        yield some, asks, near, others[asks, near], reach
+
+
+def _reach_in_part(neighbours: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """How far the hosts of a part must look, with the corners of its contents and its vehicles."""
+
+    def reach(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows["place"], rows["asks"] = rows.groupby(["latitude", "longitude"]).ngroup(), True
+        farthest = max(found[-1].max() for found in _candidates(rows, neighbours))
+        own = rows.groupby("owner_id")["vehicles"].sum()
+        corners = [f for axis in AXES for f in (rows[axis].min(), rows[axis].max())]
+        return pd.DataFrame([(*key, farthest, own.sum() - own.max(), *corners)])
+
+    return reach
+
+
+def _kilometres(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Way over ground between pairs of latitude and longitude, to a millionth of a metre."""
+    (north, east), (to_north, to_east) = np.radians(a).T, np.radians(b).T
+    half = np.sin((to_north - north) / 2) ** 2 + np.cos(north) * np.cos(to_north) * np.sin((to_east - east) / 2) ** 2
+    return np.round(2 * EARTH_KM * np.arcsin(np.sqrt(np.minimum(1.0, half))), 9)
+
+
+def _compare(neighbours: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Number, greatest distance and median rate of the comparables of each host and place of a part."""
+
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows["place"] = rows.groupby(["latitude", "longitude"]).ngroup()
+        spots = rows.groupby("place")[["latitude", "longitude"]].first().to_numpy()
+        rates = rows[["place", "owner_id", "rates"]].explode("rates").dropna(subset="rates").astype({"rates": "int64"})
+        at_place = rates.groupby(["place", "rates"]).size().rename("n").reset_index()
+        own_rates = rates.groupby(["place", "owner_id", "rates"]).size().rename("n").reset_index()
+        results = []
+        for some, asks, near, others, _ in _candidates(rows, neighbours):
+            found = pd.DataFrame({"asks": asks, "place": near, "others": others})
+            found["distance"] = _kilometres(spots[rows["place"].to_numpy()[some[asks]]], spots[near])
+            tied = found.groupby(["asks", "distance"])["others"].sum().reset_index()
+            tied["nearer"] = tied.groupby("asks")["others"].cumsum() - tied["others"]
+            found = found.merge(tied.loc[tied["nearer"] < neighbours, ["asks", "distance"]], on=["asks", "distance"])
+            found["owner_id"] = rows["owner_id"].to_numpy()[some[found["asks"]]]
+            # All rates at the chosen places, less the host's own.
+            own = found.merge(own_rates, on=["place", "owner_id"])
+            counted = pd.concat([found.merge(at_place, on="place")[["asks", "rates", "n"]], own.assign(n=-own["n"])[["asks", "rates", "n"]]])
+            counted = counted.groupby(["asks", "rates"])["n"].sum().reset_index()
+            upto, rated = counted["n"].cumsum().to_numpy(), counted.groupby("asks")["n"].sum()
+            rated = rated[rated > 0]
+            before = rated.cumsum() - rated
+            middle = [counted["rates"].to_numpy()[np.searchsorted(upto, before + at, side="right")] for at in ((rated - 1) // 2, rated // 2)]
+            result = found.groupby("asks").agg(comparables=("others", "sum"), distancia_km=("distance", "max"))
+            result["tarifa_comparable"] = pd.Series((middle[0] + middle[1]) / 2, rated.index, dtype=float)
+            results.append(pd.concat([rows.iloc[some[result.index]][[*SPOT, "owner_id"]].reset_index(drop=True), result.reset_index(drop=True)], axis=1))
+        return pd.concat(results)
+
+    return compare
+
+
+def _apart(one: Callable[[str], tuple[Column, Column]], two: Callable[[str], tuple[Column, Column]]) -> tuple[Column, Column]:
+    """Least and greatest squared length between the contents of two boxes."""
+    least, most = [], []
+    for (low, high), (to_low, to_high) in ((one(axis), two(axis)) for axis in AXES):
+        least.append(F.greatest(F.lit(0.0), to_low - high, low - to_high))
+        most.append(F.greatest(to_high - low, high - to_low))
+    squared = lambda sides: functools.reduce(lambda s, t: s + t, [side * side for side in sides])
+    return squared(least), squared(most)
+
+
+def _box(side: str) -> Callable[[str], tuple[Column, Column]]:
+    return lambda axis: (F.col(f"{side}.low_{axis}"), F.col(f"{side}.high_{axis}"))
+
+
+def _near_parts(parts: DataFrame, neighbours: int) -> DataFrame:
+    """For each part those with places in its reach (``near``), with the reach and the part's corners."""
+    others = small_side(parts).alias("b")
+    least, most = _apart(_box("a"), _box("b"))
+    # Where a part has too few vehicles of others, the parts around it tell how far is enough.
+    around = Window.partitionBy("kind", "part").orderBy("most")
+    lonely = parts.where(F.col("reach") == float("inf")).alias("a").join(others, F.col("a.kind") == F.col("b.kind"))
+    lonely = lonely.select("a.kind", "a.part", "b.others", most.alias("most")).withColumn("within", F.sum("others").over(around))
+    enough = lonely.where(F.col("within") >= neighbours).groupBy("kind", "part").agg(F.min("most").alias("enough"))
+    known = stored(parts.join(enough, ["kind", "part"], "left").withColumn("reach", F.least("reach", "enough") + SLACK), "comparable-listings")
+    met = known.alias("a").join(others, (F.col("a.kind") == F.col("b.kind")) & (least <= F.col("a.reach")))
+    return met.select("a.kind", "a.part", F.col("b.part").alias("near"), "a.reach", *[f"a.{end}_{axis}" for axis in AXES for end in ("low", "high")])
 
 
 def comparable_listing_rates(listings: DataFrame, neighbours: int = NEIGHBOURS, enough_places: int = ENOUGH_PLACES) -> DataFrame:
@@ -117,56 +183,26 @@ def comparable_listing_rates(listings: DataFrame, neighbours: int = NEIGHBOURS,
     latitude, longitude = F.col("location_latitude"), F.col("location_longitude")
     placed = listings.distinct().where(latitude.between(-90, 90) & longitude.between(-180, 180))
     kind = F.coalesce(F.concat(F.lit("="), "vehicle_type"), F.lit(""))  # no type is a type of its own
-    vehicles = placed.select(*VEHICLE, kind.alias("kind"), latitude.alias("latitude"), longitude.alias("longitude"))
-    spot = ["kind", "latitude", "longitude"]
+    vehicles = stored(placed.select(*VEHICLE, kind.alias("kind"), latitude.alias("latitude"), longitude.alias("longitude")), "comparable-listings")
     north, east = F.radians("latitude"), F.radians("longitude")
-    places = stored(
-        vehicles.groupBy(*spot)
-        .agg(F.count(F.lit(1)).alias("vehicles"))
-        .select("*", (F.cos(north) * F.cos(east)).alias("x"), (F.cos(north) * F.sin(east)).alias("y"), F.sin(north).alias("z"))
-        .withColumn("place", F.monotonically_increasing_id()),
-        "comparable-listings",
-    )
-    vehicles = stored(vehicles.join(places.select("place", *spot), spot).drop(*spot), "comparable-listings")
-    rates = stored(vehicles.groupBy("place", "owner_id", "rate_daily").agg(F.count(F.lit(1)).alias("n")), "comparable-listings")
-    own = rates.groupBy("place", "owner_id").agg(F.sum("n").alias("vehicles"))
-    first = F.row_number().over(Window.partitionBy("place").orderBy("owner_id")) == 1
-    hosts = own.withColumn("first", first.cast("int")).join(places.select("place", "kind", *AXES), "place")
-
-    end = places.select(F.col("place").alias("near"), F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"), "vehicles")
-    distance = F.round(great_circle_km(F.col("latitude"), F.col("longitude"), F.col("to_latitude"), F.col("to_longitude")), 9)
-    close = (
-        _close_places(places, stored(hosts, "comparable-listings"), neighbours, enough_places)
-        .join(places.select("place", "latitude", "longitude"), "place")
-        .join(end, "near")
-        .select("place", "near", "vehicles", distance.alias("distance"))
-    )
-    asking = ["place", "owner_id"]
-    by_distance = Window.partitionBy(*asking).orderBy("distance")
-    others = F.col("vehicles") - F.coalesce("own", F.lit(0))
-    chosen = stored(
-        close.join(own.select(*asking), "place")
-        .join(own.select(F.col("place").alias("near"), "owner_id", F.col("vehicles").alias("own")), ["near", "owner_id"], "left")
-        .select(*asking, "near", "distance", "own", others.alias("others"))
-        .where("others > 0")
-        .withColumn("nearer", F.sum("others").over(by_distance) - F.sum("others").over(Window.partitionBy(*asking, "distance")))
-        .where(F.col("nearer") < neighbours),
-        "comparable-listings",
-    )
-    # All rates at the chosen places, less the host's own.
-    at_place = rates.groupBy(F.col("place").alias("near"), "rate_daily").agg(F.sum("n").alias("n"))
-    own_rates = rates.select(F.col("place").alias("near"), "owner_id", "rate_daily", (-F.col("n")).alias("n"))
-    counted = (
-        chosen.join(at_place, "near")
-        .select(*asking, "rate_daily", "n")
-        .unionByName(chosen.where("own IS NOT NULL").join(own_rates, ["near", "owner_id"]).select(*asking, "rate_daily", "n"))
-        .groupBy(*asking, "rate_daily")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 0")
-    )
-    medians = counted.groupBy(*asking).agg(F.percentile("rate_daily", 0.5, F.col("n")).alias("tarifa_comparable"))
-    farthest = chosen.groupBy(*asking).agg(F.sum("others").alias("comparables"), F.max("distance").alias("distancia_km"))
-    return vehicles.join(farthest.join(medians, asking), asking, "left").select(
+    hosts = vehicles.groupBy(*SPOT, "owner_id").agg(F.count(F.lit(1)).alias("vehicles"), F.collect_list("rate_daily").alias("rates"))
+    hosts = hosts.select("*", (F.cos(north) * F.cos(east)).alias("x"), (F.cos(north) * F.sin(east)).alias("y"), F.sin(north).alias("z"))
+    # Vehicles without a host are compared with, but have no comparables.
+    hosts = hosts.withColumn("asks", F.col("owner_id").isNotNull()).withColumn("owner_id", F.coalesce("owner_id", F.lit(-(2**63)).cast("long")))
+    hosts = stored(_in_parts(stored(hosts, "comparable-listings"), enough_places), "comparable-listings")
+
+    corners = ", ".join(f"{end}_{axis} double" for axis in AXES for end in ("low", "high"))
+    narrow = hosts.select(*SPOT, "part", "owner_id", "vehicles", *AXES)
+    parts = stored(narrow.groupBy("kind", "part").applyInPandas(_reach_in_part(neighbours), f"kind string, part long, reach double, others double, {corners}"), "comparable-listings")
+    point = lambda axis: (F.col(f"h.{axis}"), F.col(f"h.{axis}"))
+    near = small_side(_near_parts(parts, neighbours)).alias("n")
+    met = hosts.alias("h").join(near, (F.col("h.kind") == F.col("n.kind")) & (F.col("h.part") == F.col("n.near")))
+    inside = F.col("n.part") == F.col("h.part")
+    met = met.where(inside | (_apart(_box("n"), point)[0] <= F.coalesce("n.reach", F.lit(float("inf")))))
+    met = met.select(*[f"h.{name}" for name in [*SPOT, "owner_id", "vehicles", "rates", *AXES]], F.col("n.part").alias("part"), (inside & F.col("h.asks")).alias("asks"))
+    result = "kind string, latitude double, longitude double, owner_id long, comparables long, distancia_km double, tarifa_comparable double"
+    compared = met.groupBy("kind", "part").applyInPandas(_compare(neighbours), result)
+    return vehicles.join(compared, [*SPOT, "owner_id"], "left").select(
         *VEHICLE,
         F.coalesce("comparables", F.lit(0).cast("long")).alias("comparables"),
         "distancia_km",

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import random
 from statistics import median
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablekit.plans.comparable_listings import comparable_listing_rates
+from tablekit.session import checkpoint_root
 
 SCHEMA = (
     "owner_id long, vehicle_type string, vehicle_make string, vehicle_model string, vehicle_year int, rate_daily int, "
@@ -69,3 +73,12 @@ def test_comparables_equal_a_search_over_all_pairs(spark, enough_places):
 
 def test_no_listings(spark):
     assert comparable_listing_rates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_pairs_of_places_are_not_stored(spark):
+    rows = listings()
+    stored = f"{urlparse(checkpoint_root(spark)).path}/comparable-listings/*/*.parquet"
+    earlier = set(glob.glob(stored))
+    comparable_listing_rates(spark.createDataFrame(rows, SCHEMA)).collect()
+    new = set(glob.glob(stored)) - earlier
+    assert new and sum(pq.read_metadata(file).num_rows for file in new) < 5 * len(rows)
