@@ -61,7 +61,8 @@ def write_newest_first(df: DataFrame, key: str, table_path: str, name: str) -> i
     places = small_side(counts.withColumn("_before", before))
     files = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.col("_before") + F.pmod(F.xxhash64(*df.columns), F.col("_rows"))
-    dealt = df.join(places, F.col(key).eqNullSafe(F.col("_key"))).repartitionById(files, F.floor(place * files / rows).cast("int"))
+    placed = df.join(places, F.col(key).eqNullSafe(F.col("_key")))
+    dealt = placed.select(*df.columns, F.floor(place * files / rows).cast("int").alias("_file")).repartitionById(files, "_file")
     return write_table(dealt.select(*df.columns).sortWithinPartitions(F.col(key).desc_nulls_last()), table_path, name)
 
 

@@ -89,7 +89,7 @@ def land_flight_extracts(lines: DataFrame, raw_root: str, headers: Mapping[str,
     ``lines`` holds one row per delivered line with ``source_file``, ``source_line``
     and ``landed_at``.  The manifest has one row per file (``source_file``,
     ``data_lines`` and ``landed_at`` of its most recent delivery) and is stored next
-    to the landed files.
+    to the landed files.  The files are compressed.
     """
     keys = ["source_file", "landed_at"]
     # Lines are sorted in memory, so a task gets some stretches of lines, not all that one scan reads.
@@ -100,6 +100,7 @@ def land_flight_extracts(lines: DataFrame, raw_root: str, headers: Mapping[str,
     out = body.select(*keys, *[value.alias(header) for value, header in zip(values, headers.values())])
     (
         _csv_writer(out, ";")
+        .option("compression", "gzip")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)

@@ -274,7 +274,7 @@ def test_extracts_with_the_same_header_are_read_in_one_scan(spark, scratch):
     assert landed._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 2
 
 
-def test_long_deliveries_are_landed_in_stretches(spark, scratch):
+def test_long_deliveries_are_landed_in_stretches_and_compressed(spark, scratch):
     raw = _fresh(scratch, "stretches")
     texts = [f"'{name}; \"é\"' AS {name}" for name in FLIGHT_SOURCE_HEADERS]
     texts[0], texts[1], texts[2] = "NULL AS fecha", "'' AS hora_utc", "concat(' ', id, ' ') AS clase_vuelo"
@@ -286,6 +286,6 @@ def test_long_deliveries_are_landed_in_stretches(spark, scratch):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     files = [file for found in landed_deliveries(spark, raw).values() for file in found]
-    assert len(files) > 1
+    assert len(files) > 1 and all(file.endswith(".gz") for file in files)
     landed = read_landed_extracts(spark, raw, FLIGHT_SOURCE_HEADERS)
     assert sorted(map(str, landed.select(*FLIGHT_SOURCE_HEADERS).collect())) == sorted(map(str, lines.select(*FLIGHT_SOURCE_HEADERS).collect()))
