@@ -31,6 +31,9 @@ NEIGHBOURS = 10
 ENOUGH_PLACES = 2000
 # The cube is cut into 4 ** level parts a side; the last parts are 200 m wide.
 LAST_LEVEL = 8
+# Levels whose parts are counted in one pass; the smallest of the first pass are 50 km wide, so they
+# are few however many vehicles there are.
+LEVELS_AT_ONCE = 5
 VEHICLE = ["owner_id", "vehicle_type", "vehicle_make", "vehicle_model", "vehicle_year", "rate_daily"]
 SPOT = ["kind", "latitude", "longitude"]
 AXES = ("x", "y", "z")
@@ -48,15 +51,27 @@ def _cube(level: int) -> Column:
     return at[0] + F.shiftleft(at[1], 17) + F.shiftleft(at[2], 34) + F.lit(level << 52)
 
 
+def _cut(placed: DataFrame, large: DataFrame, level: int) -> DataFrame:
+    """Rows of the ``large`` parts move to the smaller part of ``level`` in which they lie."""
+    part = F.when(F.col("large"), _cube(level)).otherwise(F.col("part"))
+    return placed.join(large, ["kind", "part"], "left").withColumn("part", part).drop("large")
+
+
 def _in_parts(hosts: DataFrame, enough_places: int) -> DataFrame:
     """Hosts with the ``part`` in which their place lies."""
     placed = hosts.withColumn("part", _cube(0))
-    for level in range(1, LAST_LEVEL + 1):
-        sizes = placed.groupBy("kind", "part").agg(F.count(F.lit(1)).alias("hosts")).where(F.col("hosts") > enough_places)
+    for level in range(LAST_LEVEL):
+        if level % LEVELS_AT_ONCE == 0:
+            # Larger parts consist of whole smaller ones, so one count of these gives the sizes of
+            # all levels up to theirs, and any point in one tells which larger parts it belongs to.
+            smallest = _cube(min(level + LEVELS_AT_ONCE, LAST_LEVEL) - 1).alias("smallest")
+            points = placed.where(F.col("part") == _cube(level)).groupBy("kind", "part", smallest)
+            counted = stored(points.agg(F.count(F.lit(1)).alias("hosts"), *[F.min(axis).alias(axis) for axis in AXES]), "comparable-listings")
+        sizes = counted.groupBy("kind", "part").agg(F.sum("hosts").alias("hosts")).where(F.col("hosts") > enough_places)
         large = small_side(sizes.select("kind", "part", F.lit(True).alias("large")))
         if large.isEmpty():
             break
-        placed = placed.join(large, ["kind", "part"], "left").withColumn("part", F.when(F.col("large"), _cube(level)).otherwise(F.col("part"))).drop("large")
+        placed, counted = _cut(placed, large, level + 1), _cut(counted, large, level + 1)
     return placed
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import glob
 import math
 import random
+from collections import Counter
 from statistics import median
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from tablekit.plans.comparable_listings import comparable_listing_rates
+from tablekit.plans.comparable_listings import LAST_LEVEL, _cube, _in_parts, comparable_listing_rates
 from tablekit.session import checkpoint_root
 
 SCHEMA = (
@@ -82,3 +83,24 @@ def test_pairs_of_places_are_not_stored(spark):
     comparable_listing_rates(spark.createDataFrame(rows, SCHEMA)).collect()
     new = set(glob.glob(stored)) - earlier
     assert new and sum(pq.read_metadata(file).num_rows for file in new) < 5 * len(rows)
+
+
+def test_parts_are_the_largest_that_hold_few_enough_hosts_found_in_few_passes(spark):
+    rng = random.Random(3)
+    # Corners and middle planes of the cube, one crowded spot, and points close to it.
+    points = [(x, y, z) for x in (-1.0, 0.0, 1.0) for y in (-1.0, 0.0, 1.0) for z in (-1.0, 0.0, 1.0)] + [(0.6, 0.8, 0.0)] * 5
+    points += [(0.6 + rng.gauss(0, 10.0**-k), 0.8, 0.0) for k in range(1, 7) for _ in range(20)]
+    hosts = spark.createDataFrame([(kind, *point) for kind in ("", "=car") for point in points], "kind string, x double, y double, z double")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    got = _in_parts(hosts.mapInPandas(count, hosts.schema), 3).select("kind", "x", "y", "z", "part").collect()
+    assert read.value <= 3 * 2 * len(points)
+    levels = hosts.select("*", *[_cube(level).alias(f"part{level}") for level in range(LAST_LEVEL + 1)]).collect()
+    sizes = Counter((r["kind"], r[f"part{level}"]) for r in levels for level in range(LAST_LEVEL + 1))
+    want = [(*r[:4], next((p for p in r[4:] if sizes[r["kind"], p] <= 3), r[-1])) for r in levels]
+    assert Counter(map(tuple, got)) == Counter(want)
